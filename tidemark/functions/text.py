@@ -57,7 +57,7 @@ def parse_rating(c: Column | str) -> Column:
 def parse_iso_date(c: Column | str) -> Column:
     """A real calendar date written yyyy-MM-dd (after trimming), else NULL."""
     s = strip_space(c)
-    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def parse_message_time(c: Column | str) -> Column:

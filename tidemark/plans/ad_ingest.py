@@ -22,6 +22,7 @@ or skew-split joins, never a single task.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -35,6 +36,9 @@ from tidemark.operators.ranking import number_rows
 from tidemark.sources.keyed import insert_if_absent, read_table, table_exists
 from tidemark.sources.raw import read_raw
 
+# Impressions before this time form the first delivery of a two-step load.
+RELOAD_CUTOFF = dt.datetime(2024, 2, 15)
+
 # Genders kept as given; any other spelling becomes NULL.
 GENDERS = ["Male", "Female", "Other"]
 

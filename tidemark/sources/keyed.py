@@ -42,7 +42,7 @@ def write_table(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
-    sort_by: Sequence[str] = (),
+    sort_by: Sequence = (),
     cluster_by: Sequence[str] = (),
 ) -> None:
     """Replace the table at ``path``.
@@ -78,6 +78,23 @@ def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys: Sequ
     fresh.write.mode("append").parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Write ``rows`` partitioned by ``partition_by``, replacing only the partitions present in ``rows``.
+
+    Uses dynamic partition overwrite: a partition value that ``rows`` holds
+    is rewritten whole, every other partition keeps its files. Rows are
+    hash-distributed by the partition column first, so each partition is
+    written by one task as one file.
+    """
+    (
+        rows.repartition(partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_by)
+        .parquet(path)
+    )
+
+
 def upsert_by_key(
     spark: SparkSession,
     rows: DataFrame,
@@ -85,6 +102,8 @@ def upsert_by_key(
     keys: Sequence[str],
     partition_by: str | None = None,
     staging_dir: str | None = None,
+    cluster_by: Sequence[str] = (),
+    sort_by: Sequence = (),
 ) -> None:
     """Merge ``rows`` into the keyed table at ``path``: new rows replace stored ones.
 
@@ -93,7 +112,7 @@ def upsert_by_key(
     that ``rows`` touches are rewritten.
     """
     if not table_exists(spark, path):
-        write_table(rows, path, partition_by=[partition_by] if partition_by else ())
+        write_table(rows, path, partition_by=[partition_by] if partition_by else (), sort_by=sort_by, cluster_by=cluster_by)
         return
     stored = spark.read.parquet(path)
     columns = rows.columns
@@ -102,7 +121,7 @@ def upsert_by_key(
         stored = stored.join(touched, partition_by, "left_semi")
     kept = stored.join(rows.select(*keys), list(keys), "left_anti").select(*columns)
     merged = kept.unionByName(rows.select(*columns))
-    stage = staging_dir or f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
+    stage = f"{staging_dir or path.rstrip('/') + '_staging'}_{uuid.uuid4().hex[:12]}"
     if partition_by:
         merged.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(stage)
         (
@@ -116,4 +135,4 @@ def upsert_by_key(
         )
     else:
         merged.write.mode("overwrite").parquet(stage)
-        spark.read.parquet(stage).write.mode("overwrite").parquet(path)
+        write_table(spark.read.parquet(stage), path, sort_by=sort_by, cluster_by=cluster_by)
