@@ -312,4 +312,4 @@ def upsert_daily_rollups(spark: SparkSession, raw: RawAds, root: str) -> DataFra
     for batch in (batch1, batch2):
         fresh = ad_store.load_events(batch, raw.campaigns)
         refresh_daily_spend(rollup_store, ad_store.ads(), fresh)
-    return rollup_store.read("daily_advertiser_spend")
+    return rollup_store.read("daily_advertiser_spend").select("date", "advertiser_name", "cost")
