@@ -26,7 +26,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.codes import encode
@@ -261,19 +261,45 @@ def dedupe_first(raw_events: DataFrame, raw_users: DataFrame) -> DataFrame:
     return valid.groupBy("event_id").agg(F.min("line_no").alias("line_no"))
 
 
+def classify_events(raw_events: DataFrame, raw_campaigns: DataFrame, user_ids: DataFrame) -> DataFrame:
+    """Every distinct impression line, coded, with ``reason`` telling its fate.
+
+    ``reason`` is NULL for the line that wins its event_id: the first line,
+    by line_no, with an impression time and a known (or NULL) user.
+    Otherwise it is ``no_time`` (NULL ts), ``orphan_user`` (user_id with no
+    loaded user) or ``duplicate_key`` (a later valid line of an event_id).
+    Whole-line copies share line_no and appear once.
+
+    One window, partitioned by event_id and validity and ordered by line_no,
+    finds winners, later lines and copies together: a copy is a row whose
+    line_no equals the previous row's. So the raw lines are shuffled once,
+    and a store can write accepted rows and rejects from one materialised
+    result instead of computing the pipeline twice.
+    """
+    checked = _with_user_check(_encode_events(raw_events, raw_campaigns), user_ids)
+    invalid = F.when(F.col("ts").isNull(), F.lit("no_time")).when(F.col("_orphan"), F.lit("orphan_user"))
+    checked = checked.withColumn("_invalid", invalid).withColumn("_valid", F.col("_invalid").isNull())
+    w = Window.partitionBy("event_id", "_valid").orderBy("line_no")
+    ranked = checked.withColumn("_prev", F.lag("line_no").over(w)).withColumn("_first", F.min("line_no").over(w))
+    reason = F.coalesce(
+        F.col("_invalid"), F.when(F.col("line_no") > F.col("_first"), F.lit("duplicate_key"))
+    )
+    first_copy = F.col("_prev").isNull() | (F.col("_prev") != F.col("line_no"))
+    return ranked.where(first_copy).select(*EVENT_COLUMNS, "line_no", reason.alias("reason"))
+
+
 def load_events(
     raw_events: DataFrame, raw_campaigns: DataFrame, user_ids: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Keyed event table and rejected lines.
+    """Keyed event table and rejected lines as (line_no, reason).
 
-    ``user_ids`` holds the loaded user ids. A line is rejected as ``no_time``
-    when ts is NULL, else as ``orphan_user``; of the rest the first line per
-    event_id wins and later ones are ``duplicate_key``. Whole-line copies
-    share a line_no and never count as a second line.
+    ``user_ids`` holds the loaded user ids. See ``classify_events`` for the
+    rules.
     """
-    valid, bad = _classify_events(_encode_events(raw_events, raw_campaigns), user_ids)
-    winners, losers = first_per_key(valid, ["event_id"])
-    return winners.select(*EVENT_COLUMNS), bad.unionByName(rejects(losers, "duplicate_key"))
+    classified = classify_events(raw_events, raw_campaigns, user_ids)
+    events = classified.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+    bad = classified.where(F.col("reason").isNotNull()).select("line_no", "reason")
+    return events, bad
 
 
 # ---------------------------------------------------------------- loaded tables
@@ -359,23 +385,26 @@ class AdStore:
     def load_events(self, raw_events: DataFrame, raw_campaigns: DataFrame) -> DataFrame:
         """Insert the winning lines of ``raw_events`` whose event_id is not stored yet.
 
-        Returns the rows that were new, read back from nothing but the
-        pre-insert state, so callers can see which dates a delivery touched.
+        The lines are classified once, marked new or already stored, and
+        written to a staging folder; the new events and the rejects are both
+        taken from there. Returns the rows that were new, so callers can see
+        which dates a delivery touched.
         """
         if not table_exists(self.spark, self.path("users")):
             raise RuntimeError("load users before events")
-        events, bad = load_events(raw_events, raw_campaigns, self.read("users"))
+        classified = classify_events(raw_events, raw_campaigns, self.read("users"))
         path = self.path("events")
         if table_exists(self.spark, path):
-            stored = self.read("events").select("event_id")
-            fresh = events.join(stored, "event_id", "left_anti")
+            stored = self.read("events").select("event_id").withColumn("_stored", F.lit(True))
+            classified = classified.join(stored, "event_id", "left")
         else:
-            fresh = events
-        staged = f"{self.root}/_staged/events-{uuid.uuid4().hex[:12]}"
-        fresh.write.mode("overwrite").parquet(staged)
-        new_rows = read_table(self.spark, staged)
+            classified = classified.withColumn("_stored", F.lit(None).cast("boolean"))
+        staged_path = f"{self.root}/_staged/events-{uuid.uuid4().hex[:12]}"
+        classified.write.mode("overwrite").parquet(staged_path)
+        staged = read_table(self.spark, staged_path)
+        new_rows = staged.where(F.col("reason").isNull() & F.col("_stored").isNull()).select(*EVENT_COLUMNS)
         new_rows.write.mode("append").parquet(path)
-        self._append_rejects(bad, "ad_events")
+        self._append_rejects(staged.where(F.col("reason").isNotNull()).select("line_no", "reason"), "ad_events")
         return new_rows
 
     def load_all(self, raw: RawAds) -> None:

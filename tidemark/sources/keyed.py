@@ -38,6 +38,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def by_partition_value(df: DataFrame, column: str) -> DataFrame:
+    """Hash-distribute rows on a partition column over ``spark.sql.shuffle.partitions`` tasks.
+
+    The count is explicit so that adaptive execution does not coalesce a
+    small shuffle into one task, which would then write every partition
+    folder's file one after another. Each partition value still lands in
+    exactly one task, so each value gets one file per write.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, column)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -52,7 +64,9 @@ def write_table(
     row groups on lookups.
     """
     out = df
-    if partition_by:
+    if len(partition_by) == 1:
+        out = by_partition_value(out, partition_by[0])
+    elif partition_by:
         out = out.repartition(*partition_by)
     elif cluster_by:
         out = out.repartition(*cluster_by)
@@ -87,7 +101,7 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     written by one task as one file.
     """
     (
-        rows.repartition(partition_by)
+        by_partition_value(rows, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
@@ -123,11 +137,9 @@ def upsert_by_key(
     merged = kept.unionByName(rows.select(*columns))
     stage = f"{staging_dir or path.rstrip('/') + '_staging'}_{uuid.uuid4().hex[:12]}"
     if partition_by:
-        merged.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(stage)
+        by_partition_value(merged, partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(stage)
         (
-            spark.read.parquet(stage)
-            .select(*columns)
-            .repartition(partition_by)
+            by_partition_value(spark.read.parquet(stage).select(*columns), partition_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_by)
