@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rows import sorted_rows
 from tidemark.plans import ad_ingest, ad_reports, ad_rollups, reviews
 from tidemark.session import job_dir
-from tidemark.sources.csv_files import read_review_export, read_tweet_file, write_single_csv, WRITE_OPTIONS
+from tidemark.sources.csv_files import WRITE_OPTIONS, read_ordered_csv, read_review_export, read_tweet_file, write_ordered_csv
 from tidemark.sources.raw import RAW_SCHEMAS, read_raw
 from tidemark.streaming import archive
 
@@ -139,7 +139,7 @@ def test_report_files_round_trip(spark, data_root):
     root = job_dir(spark, "test_reports")
     for name, report in ad_reports.standard_reports(ads).items():
         path = f"{root}/{name}"
-        write_single_csv(report, path)
+        write_ordered_csv(report, path)
         back = ad_reports.read_report(spark, path, report.schema)
         assert [tuple(r) for r in back.collect()] == [tuple(r) for r in report.collect()], name
 
@@ -204,3 +204,15 @@ def test_leaderboards_reject_bad_sizes(spark, data_root, n):
     strict = reviews.clean_reviews_strict(read_raw(spark, f"{data_root}/odd", "reviews"))
     with pytest.raises(ValueError):
         reviews.top_products(reviews.daily_product_reviews(strict), n=n)
+
+
+def test_ordered_csv_keeps_order_over_many_parts(spark):
+    df = spark.range(5000).select(
+        (F.col("id") * 7919 % 5003).alias("k"), F.concat(F.lit(" v "), F.col("id").cast("string")).alias("v")
+    )
+    ordered = df.orderBy(F.desc("k"), "v").repartitionByRange(6, F.desc("k"), "v").sortWithinPartitions(F.desc("k"), "v")
+    path = job_dir(spark, "test_ordered_csv")
+    write_ordered_csv(ordered, path)
+    assert len([f for f in spark.read.text(path).inputFiles() if f.endswith(".csv")]) > 1
+    back = read_ordered_csv(spark, path, "k long, v string")
+    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in df.orderBy(F.desc("k"), "v").collect()]

@@ -24,7 +24,7 @@ from tidemark.functions.numeric import decimal_ratio_half_up, money, percent, pe
 from tidemark.functions.text import format_seconds
 from tidemark.operators.ranking import top_n
 from tidemark.plans.ad_ingest import Ads
-from tidemark.sources.csv_files import READ_OPTIONS
+from tidemark.sources.csv_files import read_ordered_csv
 
 # Parameters of the standard reports.
 FLAGSHIP_ADVERTISER = "Advertiser_1"
@@ -270,5 +270,5 @@ def standard_reports(ads: Ads) -> dict[str, DataFrame]:
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a report written as CSV back with its own schema."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    """Read a report written as CSV parts back with its own schema, in its written order."""
+    return read_ordered_csv(spark, path, schema)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import codes
 from tidemark.plans import ad_ingest, ad_reports, ad_rollups, messages, reviews, user_documents
 from tidemark.session import job_dir
-from tidemark.sources.csv_files import write_single_csv
+from tidemark.sources.csv_files import write_ordered_csv
 from tidemark.sources.raw import read_raw, table_path
 from tidemark.streaming import archive
 
@@ -117,7 +117,7 @@ def ad_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = []
     for name, report in ad_reports.standard_reports(ads).items():
         path = f"{root}/reports/{name}"
-        write_single_csv(report, path)
+        write_ordered_csv(report, path)
         written = ad_reports.read_report(spark, path, report.schema)
         counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
     out = counts[0]

@@ -9,6 +9,8 @@ breaks intact in both directions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.sources.raw import RAW_SCHEMAS
 
@@ -60,10 +62,27 @@ def read_tweet_file(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, RAW_SCHEMAS["tweets"], by_header=False)
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with a folder holding one CSV part, header first, rows in ``df``'s order.
+def write_ordered_csv(df: DataFrame, path: str) -> None:
+    """Replace ``path`` with CSV parts whose name order is the row order of ``df``.
 
-    ``coalesce(1)`` keeps the sort order of a sorted DataFrame; use it only
-    for results of bounded size (reports, leaderboards).
+    A DataFrame that ends in ``orderBy`` is range-partitioned and sorted, and
+    each task writes its range as one part, so part names follow the order
+    and no task holds more than its range. Every part starts with the header
+    line. ``read_ordered_csv`` reads the rows back in that order.
     """
-    df.coalesce(1).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+
+
+def read_ordered_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read CSV parts back in file order: by part path, split start, then position in the split."""
+    rows = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    return (
+        rows.select(
+            "*",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_pos"),
+        )
+        .orderBy("_file", "_block", "_pos")
+        .drop("_file", "_block", "_pos")
+    )
