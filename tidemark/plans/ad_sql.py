@@ -177,6 +177,22 @@ LOAD_AD_CAMPAIGNS_SQL = LOADED + "SELECT * FROM campaigns"
 LOAD_AD_USERS_SQL = LOADED + "SELECT * FROM users"
 LOAD_AD_EVENTS_SQL = LOADED + "SELECT * FROM events"
 RELOAD_AD_EVENTS_SQL = LOAD_AD_EVENTS_SQL
+AD_LOAD_REJECTS_SQL = LOADED + """
+SELECT 'ad_campaigns' AS source, line_no, 'duplicate_key' AS reason FROM campaign_lines
+QUALIFY row_number() OVER (PARTITION BY campaign_id ORDER BY line_no) > 1
+UNION ALL
+SELECT 'ad_campaigns', line_no, 'bad_targeting' FROM c_lines
+WHERE line_no NOT IN (SELECT line_no FROM targeting_parsed)
+UNION ALL
+SELECT 'ad_users', line_no, 'duplicate_key' FROM user_lines
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY line_no) > 1
+UNION ALL
+SELECT 'ad_events', line_no, CASE WHEN ts IS NULL THEN 'no_time' ELSE 'orphan_user' END FROM event_lines
+WHERE ts IS NULL OR (user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users))
+UNION ALL
+SELECT 'ad_events', line_no, 'duplicate_key' FROM valid_lines
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY line_no) > 1
+"""
 LOOKUP_DIMENSIONS_SQL = (
     f"WITH {CODE_LISTS} "
     "SELECT 'location' AS dimension, CAST(id AS INTEGER) AS id, name FROM location_codes "

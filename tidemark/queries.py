@@ -67,6 +67,13 @@ def reload_ad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("events")
 
 
+def ad_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the three ad files; return every rejected line as (source, line_no, reason)."""
+    store = ad_ingest.AdStore(spark, job_dir(spark, "ad_load_rejects"))
+    store.load_all(ad_ingest.read_raw_ads(spark, data_dir))
+    return store.rejects().select("source", "line_no", "reason")
+
+
 def lookup_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.dimension_table(spark)
 
