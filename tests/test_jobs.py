@@ -216,3 +216,16 @@ def test_ordered_csv_keeps_order_over_many_parts(spark):
     assert len([f for f in spark.read.text(path).inputFiles() if f.endswith(".csv")]) > 1
     back = read_ordered_csv(spark, path, "k long, v string")
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in df.orderBy(F.desc("k"), "v").collect()]
+
+
+def test_document_store_is_found_again_and_appends_once(spark, data_root):
+    from tidemark.plans import user_documents as U
+
+    ads = ad_ingest.loaded_ads(spark, f"{data_root}/odd")
+    root = job_dir(spark, "test_documents")
+    events = U.enriched_events(ads)
+    U.DocumentStore(spark, root).migrate(U.user_profiles(ads), events)
+    reopened = U.DocumentStore(spark, root)
+    first = _rows(U.documents_as_json(reopened.read()))
+    reopened.append(events)
+    assert _rows(U.documents_as_json(U.DocumentStore(spark, root).read())) == first

@@ -276,29 +276,46 @@ def top_user_categories(ads: Ads, n: int = 3) -> DataFrame:
 class DocumentStore:
     """The user document collection as a Parquet table keyed by user_id.
 
-    Each write produces a new version folder and the store points at the
-    latest; nothing is deleted. Appends merge a batch of impressions into
+    Each write produces a new version folder; once it is complete, a row
+    naming it is appended to the small ``_versions`` table, and readers take
+    the latest complete version. A failed write therefore never becomes
+    visible, and another process opening the same root sees the same
+    documents. Nothing is deleted. Appends merge a batch of impressions into
     the stored arrays, skipping event ids a document already holds.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._current: str | None = None
 
     def _new_version(self) -> str:
-        return f"{self.root}/v-{uuid.uuid4().hex[:12]}"
+        return f"v-{uuid.uuid4().hex[:12]}"
+
+    def _publish(self, version: str) -> None:
+        row = self.spark.range(1).select(
+            F.lit(version).alias("version"), F.current_timestamp().alias("published_at")
+        )
+        row.write.mode("append").parquet(f"{self.root}/_versions")
+
+    def current(self) -> str | None:
+        """The folder of the latest complete version, or None before the first write."""
+        versions = f"{self.root}/_versions"
+        if not table_exists(self.spark, versions):
+            return None
+        latest = read_table(self.spark, versions).orderBy(F.desc("published_at"), F.desc("version")).first()
+        return f"{self.root}/{latest.version}"
 
     def read(self) -> DataFrame:
-        if self._current is None or not table_exists(self.spark, self._current):
+        path = self.current()
+        if path is None:
             raise RuntimeError("no documents stored yet")
-        return read_table(self.spark, self._current)
+        return read_table(self.spark, path)
 
     def migrate(self, profiles: DataFrame, events: DataFrame) -> None:
         """Store profiles first, then their impressions as sorted arrays."""
-        path = self._new_version()
-        build_documents(profiles, events).repartition("user_id").write.parquet(path)
-        self._current = path
+        version = self._new_version()
+        build_documents(profiles, events).repartition("user_id").write.parquet(f"{self.root}/{version}")
+        self._publish(version)
 
     def append(self, events: DataFrame) -> None:
         """Add impressions to stored documents; event ids already present are skipped."""
@@ -314,9 +331,9 @@ class DocumentStore:
             .otherwise(sort_events(F.concat("events", "_added")))
             .alias("events"),
         )
-        path = self._new_version()
-        merged.repartition("user_id").write.parquet(path)
-        self._current = path
+        version = self._new_version()
+        merged.repartition("user_id").write.parquet(f"{self.root}/{version}")
+        self._publish(version)
 
 
 def append_user_events(spark: SparkSession, ads: Ads, root: str, cutoff: dt.datetime = APPEND_CUTOFF) -> DataFrame:
