@@ -212,6 +212,13 @@ class RollupStore:
     """
 
     DAILY = ("daily_campaign_ctr", "daily_advertiser_spend", "daily_region_spend", "daily_user_clicks")
+    # Key columns after the date, by daily table: a busy date is range-split on them.
+    DAILY_KEYS = {
+        "daily_campaign_ctr": ["campaign_name"],
+        "daily_advertiser_spend": ["advertiser_name"],
+        "daily_region_spend": ["region", "advertiser_name"],
+        "daily_user_clicks": ["user_id"],
+    }
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -224,7 +231,7 @@ class RollupStore:
         return read_table(self.spark, self.path(table))
 
     def write_daily(self, table: str, rows: DataFrame) -> None:
-        replace_partitions(rows, self.path(table), "date")
+        replace_partitions(rows, self.path(table), "date", self.DAILY_KEYS[table])
 
     def write_timeline(self, rows: DataFrame) -> None:
         upsert_by_key(

@@ -38,15 +38,22 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def by_partition_value(df: DataFrame, column: str) -> DataFrame:
-    """Hash-distribute rows on a partition column over ``spark.sql.shuffle.partitions`` tasks.
-
-    The count is explicit so that adaptive execution does not coalesce a
-    small shuffle into one task, which would then write every partition
-    folder's file one after another. Each partition value still lands in
-    exactly one task, so each value gets one file per write.
+def by_partition_value(df: DataFrame, column: str, spread: Sequence[str] = ()) -> DataFrame:
+    """Distribute rows for a write partitioned by ``column``, over ``spark.sql.shuffle.partitions`` tasks.
+
+    With ``spread`` the rows are range-partitioned on ``column`` then
+    ``spread``: small partition values stay whole in one task, while a hot
+    value (a day or minute holding a large share of the rows) is cut into
+    several ranges, written by several tasks as several files. Without it
+    rows are hashed on ``column`` alone, one task per value.
+
+    The task count is explicit so that adaptive execution does not coalesce
+    a small shuffle into one task, which would then write every partition
+    folder's file one after another.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if spread:
+        return df.repartitionByRange(tasks, column, *spread)
     return df.repartition(tasks, column)
 
 
@@ -56,16 +63,18 @@ def write_table(
     partition_by: Sequence[str] = (),
     sort_by: Sequence = (),
     cluster_by: Sequence[str] = (),
+    spread: Sequence[str] = (),
 ) -> None:
     """Replace the table at ``path``.
 
     ``cluster_by`` hash-distributes rows so each key lands in one file set;
     ``sort_by`` orders rows inside each file so Parquet statistics can skip
-    row groups on lookups.
+    row groups on lookups; ``spread`` lets a large partition value be
+    written by several tasks (see ``by_partition_value``).
     """
     out = df
     if len(partition_by) == 1:
-        out = by_partition_value(out, partition_by[0])
+        out = by_partition_value(out, partition_by[0], spread)
     elif partition_by:
         out = out.repartition(*partition_by)
     elif cluster_by:
@@ -92,16 +101,16 @@ def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys: Sequ
     fresh.write.mode("append").parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition_by: str, spread: Sequence[str] = ()) -> None:
     """Write ``rows`` partitioned by ``partition_by``, replacing only the partitions present in ``rows``.
 
     Uses dynamic partition overwrite: a partition value that ``rows`` holds
     is rewritten whole, every other partition keeps its files. Rows are
-    hash-distributed by the partition column first, so each partition is
-    written by one task as one file.
+    distributed by ``by_partition_value`` first, so a partition is written
+    as one file unless it is large enough to be spread over several tasks.
     """
     (
-        by_partition_value(rows, partition_by)
+        by_partition_value(rows, partition_by, spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
@@ -126,7 +135,14 @@ def upsert_by_key(
     that ``rows`` touches are rewritten.
     """
     if not table_exists(spark, path):
-        write_table(rows, path, partition_by=[partition_by] if partition_by else (), sort_by=sort_by, cluster_by=cluster_by)
+        write_table(
+            rows,
+            path,
+            partition_by=[partition_by] if partition_by else (),
+            sort_by=sort_by,
+            cluster_by=cluster_by,
+            spread=[k for k in keys if k != partition_by],
+        )
         return
     stored = spark.read.parquet(path)
     columns = rows.columns
@@ -137,9 +153,10 @@ def upsert_by_key(
     merged = kept.unionByName(rows.select(*columns))
     stage = f"{staging_dir or path.rstrip('/') + '_staging'}_{uuid.uuid4().hex[:12]}"
     if partition_by:
-        by_partition_value(merged, partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(stage)
+        spread = [k for k in keys if k != partition_by]
+        by_partition_value(merged, partition_by, spread).write.mode("overwrite").partitionBy(partition_by).parquet(stage)
         (
-            by_partition_value(spark.read.parquet(stage).select(*columns), partition_by)
+            by_partition_value(spark.read.parquet(stage).select(*columns), partition_by, spread)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_by)

@@ -16,9 +16,10 @@ record exactly once. Readers go through that log (``read_archive``), so
 files of an unfinished batch are never seen.
 
 No watermark: nothing is aggregated, so late messages are written to their
-own, earlier minute whenever they arrive. Each micro-batch is hash-partitioned
-by minute before writing, so a minute gets one file per batch instead of one
-per task.
+own, earlier minute whenever they arrive. Each micro-batch is range-partitioned
+by minute and topic position before writing, so a minute usually gets one file
+per batch instead of one per task, and a minute holding a large share of a
+batch is split over several tasks rather than written by one.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans.messages import TOPIC_SCHEMA, bucket_decoded, decode_messages
 from tidemark.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
+from tidemark.sources.keyed import by_partition_value
 
 ARCHIVE_COLUMNS = ["author_id", "created_at", "text"]
 ARCHIVE_SCHEMA = "author_id string, created_at string, text string, minute string"
@@ -72,7 +74,11 @@ def start_archive(
 ) -> list[StreamingQuery]:
     """Start the archive and rejects queries; returns both handles."""
     decoded = decode_messages(subscribe(spark, topic, max_files_per_trigger))
-    ok = bucket_decoded(decoded).select(*ARCHIVE_COLUMNS, "minute").repartition("minute")
+    ok = by_partition_value(
+        bucket_decoded(decoded).select(*ARCHIVE_COLUMNS, "minute", "topic_partition", "topic_offset"),
+        "minute",
+        ["topic_partition", "topic_offset"],
+    ).select(*ARCHIVE_COLUMNS, "minute")
     bad = decoded.where(F.col("status") != "ok").select("topic_partition", "topic_offset", "status")
 
     def trigger(w):
