@@ -53,6 +53,9 @@ ARCHIVE_MESSAGES_BY_MINUTE_SQL = DECODED + (
     "SELECT strftime(event_time, '%d_%m_%Y_%H_%M') AS minute, author_id, created_at, text "
     "FROM decoded WHERE status = 'ok'"
 )
+ARCHIVE_REJECTS_SQL = DECODED + (
+    "SELECT topic_partition, topic_offset, status FROM decoded WHERE status <> 'ok'"
+)
 
 PUBLISH_TWEETS_SQL = """
 WITH ranked AS (

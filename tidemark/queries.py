@@ -398,8 +398,17 @@ def bucket_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.bucket_by_minute(_raw(spark, data_dir, "tweet_messages"))
 
 
+def _received_topic(data_dir: str) -> str:
+    return table_path(data_dir, "tweet_messages").replace("tweet_messages.parquet", "tweet_messages*.parquet")
+
+
 def archive_messages_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming consumer over the received records until caught up; return the archive."""
-    topic = table_path(data_dir, "tweet_messages").replace("tweet_messages.parquet", "tweet_messages*.parquet")
-    paths = archive.run_archive(spark, topic, job_dir(spark, "archive_messages_by_minute"))
+    paths = archive.run_archive(spark, _received_topic(data_dir), job_dir(spark, "archive_messages_by_minute"))
     return archive.read_archive(spark, paths)
+
+
+def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming consumer; return the records it could not archive, with position and status."""
+    paths = archive.run_archive(spark, _received_topic(data_dir), job_dir(spark, "archive_rejects"))
+    return archive.read_rejects(spark, paths).select("topic_partition", "topic_offset", "status")
