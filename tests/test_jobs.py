@@ -229,3 +229,17 @@ def test_document_store_is_found_again_and_appends_once(spark, data_root):
     first = _rows(U.documents_as_json(reopened.read()))
     reopened.append(events)
     assert _rows(U.documents_as_json(U.DocumentStore(spark, root).read())) == first
+
+
+def test_clustered_write_spreads_a_hot_key(spark):
+    from tidemark.sources.keyed import write_table
+
+    df = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).alias("k"), "id"
+    )
+    path = job_dir(spark, "test_hot_key")
+    write_table(df, path, cluster_by=["k"], sort_by=["k", "id"])
+    stored = spark.read.parquet(path)
+    files = stored.where("k = 1").select(F.col("_metadata.file_path")).distinct().count()
+    assert files > 1
+    assert _rows(stored) == _rows(df)

@@ -67,10 +67,13 @@ def write_table(
 ) -> None:
     """Replace the table at ``path``.
 
-    ``cluster_by`` hash-distributes rows so each key lands in one file set;
-    ``sort_by`` orders rows inside each file so Parquet statistics can skip
-    row groups on lookups; ``spread`` lets a large partition value be
-    written by several tasks (see ``by_partition_value``).
+    ``cluster_by`` range-partitions rows on the sort order (``sort_by``, or
+    the cluster keys alone), so each file holds a contiguous key range:
+    lookups skip whole files and row groups by their statistics, and a key
+    holding a large share of the rows is spread over several files instead
+    of being written by one task. ``sort_by`` orders rows inside each file.
+    ``spread`` lets a large partition value be written by several tasks
+    (see ``by_partition_value``).
     """
     out = df
     if len(partition_by) == 1:
@@ -78,7 +81,8 @@ def write_table(
     elif partition_by:
         out = out.repartition(*partition_by)
     elif cluster_by:
-        out = out.repartition(*cluster_by)
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartitionByRange(tasks, *(sort_by or cluster_by))
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     writer = out.write.mode("overwrite")
