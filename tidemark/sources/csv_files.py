@@ -38,18 +38,30 @@ READ_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, by_header: bool = True) -> DataFrame:
-    """Read CSV files with an explicit all-column schema.
+    """Read CSV files into the columns of ``schema``.
 
-    With ``by_header`` the header names select the columns (``enforceSchema``
-    off, so a reordered file still lands in the right columns); without it
-    columns are taken by position and the header line is skipped.
+    With ``by_header`` the files are read with column names from their header
+    line and every value as text; each schema column is then taken by name
+    and typed with ``try_cast``, so a file with its columns in another order
+    still lands right, a column the file lacks is NULL, and an unreadable
+    number is NULL rather than an error. Without it the columns are taken by
+    position and the header line is skipped.
 
     A ``multiLine`` CSV file is read by one task per file; convert large
     exports to Parquet once and run the jobs on that.
     """
-    options = dict(READ_OPTIONS)
-    options["enforceSchema"] = "false" if by_header else "true"
-    return spark.read.options(**options).schema(schema).csv(path)
+    if not by_header:
+        return spark.read.options(**READ_OPTIONS).option("enforceSchema", "true").schema(schema).csv(path)
+    text = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
+    fields = StructType.fromDDL(schema).fields
+    return text.select(
+        *[
+            (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in text.columns else F.lit(None).cast(f.dataType)).alias(
+                f.name
+            )
+            for f in fields
+        ]
+    )
 
 
 def read_review_export(spark: SparkSession, path: str) -> DataFrame:
