@@ -38,23 +38,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables and checkpoints.
 
     Uses ``spark.checkpoint.dir`` when the cluster names one. Only a local
-    session without the setting gets a fresh temporary folder of its own.
+    session without the setting gets a fresh temporary folder of its own, which
+    lasts as long as the session's context.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-        if not sc.master.startswith("local"):
+    if not sc.getCheckpointDir():
+        if not root and not sc.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder shared by all executors before running jobs"
             )
-        root = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="tidemark-"))
+    return (root or sc.getCheckpointDir()).rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
