@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import (
     bpe,
     decontaminate,
+    fuzzy_passages,
     quality,
     simhash,
     suffix_dedup,
@@ -74,6 +75,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_rules.judge_urls(_table(spark, data_dir, "pages"), [*SITE_RULES, *url_rules.SPAM_RULES])
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words or more that an earlier document holds, small changes allowed."""
+    return fuzzy_passages.shared_passages(_table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and decide whether it is prose worth keeping."""
     return quality.judge_quality(_table(spark, data_dir, "documents"))

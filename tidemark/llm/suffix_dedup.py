@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import text_slices, whole_groups
+from tidemark.llm.batches import flat_bytes, text_slices, whole_groups
 from tidemark.llm.rolling import StretchHashes, anchors
 from tidemark.llm.suffix_sort import repeated_windows
 from tidemark.session import stored
@@ -27,19 +27,11 @@ from tidemark.session import stored
 WINDOW = 100
 ANCHOR = 32
 #: Bytes of contexts that one suffix sort takes; a single anchor's contexts may be more.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 FOUND = "key bigint, context bigint, doc_id bigint, place bigint"
 SPANS = "key bigint, doc_id bigint, place bigint"
 
 
-def _flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' bytes in a row, and where each text starts, with the end of the last."""
-    encoded = texts.cast(pa.large_binary())
-    offsets = np.frombuffer(encoded.buffers()[1], np.int64)[encoded.offset : encoded.offset + len(encoded) + 1]
-    data = np.frombuffer(encoded.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    return data, offsets - offsets[0]
-
-
 def place_of(start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A stretch of up to 255 bytes as one number that sorts by its start."""
     return (start << 8) | (end - start)
@@ -68,7 +60,7 @@ def _find_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     their own, so that a very common passage spreads over all tasks.
     """
     for batch in text_slices(batches):
-        data, borders = _flat(batch.column("text"))
+        data, borders = flat_bytes(batch.column("text"))
         if len(data) < WINDOW:
             continue
         key, context, doc, place = contexts(batch.column("doc_id").to_numpy(), data, borders)
@@ -126,7 +118,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts of the contexts to compare."""
     for batch in text_slices(batches):
-        data, borders = _flat(batch.column("text"))
+        data, borders = flat_bytes(batch.column("text"))
         found = batch.column("found")
         counts = np.diff(found.offsets.to_numpy())
         key, place = (found.flatten().field(i).to_numpy() for i in range(2))
