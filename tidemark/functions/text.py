@@ -25,7 +25,7 @@ MINUTE_LABEL_FORMAT = "dd_MM_yyyy_HH_mm"
 
 _MESSAGE_TIME_RE = (
     r"^(" + "|".join(WEEKDAY_ABBREVIATIONS) + r") (" + "|".join(MONTH_ABBREVIATIONS) + r") "
-    r"([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}\.[0-9]{6}) ([0-9]{4})$"
+    r"([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}\.[0-9]{6}) ([0-9]{4})\z"
 )
 
 _TARGETING_AGE_RE = r"^Age ([0-9]+)-([0-9]+)$"

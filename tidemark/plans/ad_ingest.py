@@ -165,13 +165,30 @@ def parse_targeting(raw_campaigns: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed, bad
 
 
-def load_campaigns(raw_campaigns: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def keep_stored_ids(advertisers: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give advertisers that are stored already their stored ids, and number new ones after the highest."""
+    new = advertisers.join(stored, "advertiser_name", "left_anti")
+    highest = stored.agg(F.coalesce(F.max("advertiser_id"), F.lit(0)).alias("_highest"))
+    numbered = number_rows(new.withColumnRenamed("advertiser_id", "_place"), ["_place"], "_number")
+    added = numbered.join(F.broadcast(highest)).select(
+        (F.col("_highest") + F.col("_number")).alias("advertiser_id"), "advertiser_name"
+    )
+    known = stored.join(advertisers.select("advertiser_name"), "advertiser_name", "left_semi")
+    return known.select("advertiser_id", "advertiser_name").unionByName(added)
+
+
+def load_campaigns(
+    raw_campaigns: DataFrame, stored_advertisers: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Keyed campaign table, advertiser table, targeting table and rejected lines.
 
     The first line per campaign_id wins. Targeting per campaign comes from its
     first line whose targeting parses, which need not be the winning line.
+    Advertisers in ``stored_advertisers`` keep their ids.
     """
     advertisers = advertiser_dimension(raw_campaigns)
+    if stored_advertisers is not None:
+        advertisers = keep_stored_ids(advertisers, stored_advertisers)
     winners, losers = first_per_key(normalize_campaigns(raw_campaigns, advertisers), ["campaign_id"])
     parsed, bad = parse_targeting(raw_campaigns)
     targeting, _ = first_per_key(parsed, ["campaign_id"])
@@ -302,6 +319,39 @@ def load_events(
     return events, bad
 
 
+# ---------------------------------------------------------------- names without a code
+
+
+def unknown_names(raw_users: DataFrame, raw_campaigns: DataFrame, raw_events: DataFrame) -> DataFrame:
+    """Names in the raw lines that have no code: (source, dimension, name, lines).
+
+    Loading turns such names into NULL, so this tells a data team what a
+    delivery would lose. ``lines`` counts distinct lines. Listed interests and
+    targeting parts are trimmed, other names taken as they stand; null and
+    empty names are none.
+    """
+    parts = F.transform(F.split("targeting", ","), lambda part: F.trim(part))
+    listed = F.explode(F.transform(F.split("interests", ","), lambda item: F.trim(item)))
+    valid = parse_targeting_text("targeting")["valid"]
+    named = [
+        ("ad_users", "location", raw_users, F.col("location")),
+        ("ad_users", "interest", raw_users, listed),
+        ("ad_events", "location", raw_events, F.col("location")),
+        ("ad_events", "device", raw_events, F.col("device")),
+        ("ad_campaigns", "interest", raw_campaigns.where(valid), F.get(parts, F.lit(1))),
+        ("ad_campaigns", "location", raw_campaigns.where(valid), F.get(parts, F.lit(2))),
+    ]
+    found = None
+    for source, dimension, lines, name in named:
+        names = lines.select("line_no", name.alias("name")).where(
+            (F.col("name") != "") & encode(dimension, "name").isNull()
+        )
+        counted = names.groupBy("name").agg(F.count_distinct("line_no").alias("lines"))
+        rows = counted.select(F.lit(source).alias("source"), F.lit(dimension).alias("dimension"), "name", "lines")
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
 # ---------------------------------------------------------------- loaded tables
 
 
@@ -370,7 +420,10 @@ class AdStore:
         insert_if_absent(self.spark, rows, self.path("rejects"), ["source", "line_no", "reason"])
 
     def load_campaigns(self, raw_campaigns: DataFrame) -> None:
-        campaigns, advertisers, targeting, bad = load_campaigns(raw_campaigns)
+        path = self.path("advertisers")
+        # The stored table is about to grow, so its state before this delivery is checkpointed.
+        stored = self.read("advertisers").checkpoint() if table_exists(self.spark, path) else None
+        campaigns, advertisers, targeting, bad = load_campaigns(raw_campaigns, stored)
         insert_if_absent(self.spark, advertisers, self.path("advertisers"), ["advertiser_id"])
         insert_if_absent(self.spark, campaigns, self.path("campaigns"), ["campaign_id"])
         insert_if_absent(self.spark, targeting, self.path("targeting"), ["campaign_id"])

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -197,6 +197,72 @@ def budget_exhaustion(ads: Ads, threshold: int = BUDGET_THRESHOLD) -> DataFrame:
     )
 
 
+def campaign_daily_budget_burn(ads: Ads, threshold: int = BUDGET_THRESHOLD) -> DataFrame:
+    """Each campaign's spend up to each day with impressions, against its budget.
+
+    Events are summed per campaign and day before the running sum, so a busy
+    campaign brings one row per day to it.
+    """
+    daily = (
+        ads.events.where(F.col("campaign_id").isNotNull())
+        .groupBy("campaign_id", F.to_date("ts").alias("date"))
+        .agg(F.sum("ad_cost").alias("cost"))
+    )
+    so_far = Window.partitionBy("campaign_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    spent_cents = (F.col("spent") * F.lit(100)).cast("decimal(38,0)")
+    budget_cents = (F.col("budget") * F.lit(100)).cast("decimal(38,0)")
+    used = ratio_half_up(spent_cents * F.lit(100), budget_cents, 2)
+    return (
+        daily.withColumn("spent", money(F.sum("cost").over(so_far)))
+        .join(ads.campaigns.select("campaign_id", "campaign_name", "budget"), "campaign_id")
+        .withColumn("used", used)
+        .select(
+            "campaign_id",
+            "date",
+            "campaign_name",
+            money("cost").alias("cost"),
+            "spent",
+            "budget",
+            F.col("used").cast("double").alias("used_pct"),
+            F.coalesce(F.col("used") > F.lit(threshold), F.lit(False)).alias("passed"),
+        )
+    )
+
+
+def campaign_targeting_fit(ads: Ads) -> DataFrame:
+    """How many of each campaign's impressions reached users of the targeted age, interest and location.
+
+    Impressions are counted per campaign and user first; the users' and
+    targets' attributes then join those counts. A NULL on either side never
+    fits.
+    """
+    shown = (
+        ads.events.where(F.col("user_id").isNotNull())
+        .groupBy("campaign_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count("click_ts").alias("clicked"))
+    )
+    interests = ads.user_interests.groupBy("user_id").agg(F.collect_set("interest_id").alias("interests"))
+    people = ads.users.select("user_id", "age", F.col("location_id").alias("home")).join(interests, "user_id", "left")
+    fits = {
+        "age": F.col("age").between(F.col("min_age"), F.col("max_age")),
+        "interest": F.array_contains("interests", F.col("interest_id")),
+        "location": F.col("home") == F.col("location_id"),
+    }
+    joined = shown.join(ads.targeting, "campaign_id").join(people, "user_id", "left")
+
+    def total(count: str, fit: Column) -> Column:
+        return F.sum(F.when(fit, F.col(count)).otherwise(0))
+
+    everything = fits["age"] & fits["interest"] & fits["location"]
+    return joined.groupBy("campaign_id").agg(
+        F.sum("n").alias("impressions"),
+        F.sum("clicked").alias("clicks"),
+        *(total("n", fit).alias(f"{name}_fit") for name, fit in fits.items()),
+        total("n", everything).alias("on_target"),
+        total("clicked", everything).alias("on_target_clicks"),
+    )
+
+
 def ctr_by_device(ads: Ads) -> DataFrame:
     """Click-through rate per device type, not rounded."""
     return (

@@ -89,9 +89,23 @@ def encode_tweet_records(encoded: DataFrame, partition: int = 0) -> DataFrame:
     )
 
 
+def is_json_object(value: Column) -> Column:
+    """Whether a text is one JSON object by the letter of the standard, with nothing after it.
+
+    The lenient parser behind ``from_json`` takes single quotes, raw tabs and
+    trailing text. The strict one reads a single value and ignores the rest,
+    so the text is put in brackets: text after the object then breaks the
+    array or adds a second entry, and the last character rules out a bracket
+    of the text's own.
+    """
+    entries = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))), "$", "array<variant>")
+    single = F.try_variant_get(F.get(entries, F.lit(0)), "$", "map<string, variant>").isNotNull()
+    return F.coalesce((F.size(entries) == 1) & single & value.rlike(r"\}[ \t\r\n]*\z"), F.lit(False))
+
+
 def decode_value(value: Column) -> dict[str, Column]:
     """Fields and status of one JSON record value."""
-    is_object = F.json_object_keys(value).isNotNull()
+    is_object = is_json_object(value)
     parsed = F.from_json(value, MESSAGE_SCHEMA)
     author = F.when(is_object, parsed["author_id"])
     created = F.when(is_object, parsed["created_at"])

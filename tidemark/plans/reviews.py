@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import ratio_half_up
@@ -310,3 +310,19 @@ def review_document_load(spark: SparkSession, raw: DataFrame, root: str) -> Data
         cluster_by=["product_id"], sort_by=["product_id", "year", "month"],
     )
     return _counts(spark, root, DOCUMENT_COLLECTIONS, "collection")
+
+
+def reviewer_retention(by_customer: DataFrame) -> DataFrame:
+    """Customers by month of their first review who reviewed again in each later month.
+
+    ``by_customer`` holds one row per review with customer_id and review_date.
+    Reviews are reduced to one row per customer and month before customers'
+    first months are found, so a busy customer stays small.
+    """
+    months = by_customer.select("customer_id", F.trunc("review_date", "month").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    return (
+        months.withColumn("cohort", first)
+        .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_later"))
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )

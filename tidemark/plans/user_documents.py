@@ -200,20 +200,14 @@ def export_user_history(ads: Ads, user_id: int = HISTORY_USER) -> DataFrame:
 
 
 def write_export(doc: DataFrame, path: str) -> None:
-    """Write exported history documents as JSON lines, one object per user.
-
-    Each line is {"user_id": ..., "events": [...]}, so the file names its user.
-    """
-    line = F.concat(F.lit('{"user_id":'), F.col("user_id").cast("string"), F.lit(","), F.col("json").substr(F.lit(2), F.length("json")))
-    doc.select(line.alias("value")).write.mode("overwrite").text(path)
+    """Write each exported history document as it is, in a folder named by its user."""
+    doc.select("user_id", F.col("json").alias("value")).write.mode("overwrite").partitionBy("user_id").text(path)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read exported documents back as (user_id, json) with json holding {"events": [...]}."""
-    lines = spark.read.text(path)
-    user = F.get_json_object("value", "$.user_id").cast("bigint")
-    events = F.get_json_object("value", "$.events")
-    return lines.select(user.alias("user_id"), F.concat(F.lit('{"events":'), events, F.lit("}")).alias("json"))
+    """Read exported documents back as (user_id, json)."""
+    files = spark.read.schema("value string, user_id bigint").text(path)
+    return files.select("user_id", F.col("value").alias("json"))
 
 
 def user_latest_events(ads: Ads, n: int = 5) -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import codes
 from tidemark.plans import ad_ingest, ad_reports, ad_rollups, messages, reviews, user_documents
 from tidemark.session import job_dir
 from tidemark.sources.csv_files import write_ordered_csv
@@ -74,8 +73,10 @@ def ad_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.rejects().select("source", "line_no", "reason")
 
 
-def lookup_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return codes.dimension_table(spark)
+def unknown_dimension_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location, interest and device names that have no code and would be lost when loading."""
+    raw = ad_ingest.read_raw_ads(spark, data_dir)
+    return ad_ingest.unknown_names(raw.users, raw.campaigns, raw.events)
 
 
 def normalize_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +162,14 @@ def budget_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad_reports.budget_exhaustion(_ads(spark, data_dir))
 
 
+def campaign_daily_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ad_reports.campaign_daily_budget_burn(_ads(spark, data_dir))
+
+
+def campaign_targeting_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ad_reports.campaign_targeting_fit(_ads(spark, data_dir))
+
+
 def ctr_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad_reports.ctr_by_device(_ads(spark, data_dir))
 
@@ -315,6 +324,10 @@ def reviews_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.reviews_by_customer(_strict(spark, data_dir))
 
 
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.reviewer_retention(reviews.reviews_by_customer(_strict(spark, data_dir)))
+
+
 def daily_product_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.daily_product_reviews(_strict(spark, data_dir))
 
@@ -399,7 +412,7 @@ def bucket_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _received_topic(data_dir: str) -> str:
-    return table_path(data_dir, "tweet_messages").replace("tweet_messages.parquet", "tweet_messages*.parquet")
+    return table_path(data_dir, "tweet_messages").replace("tweet_messages.parquet", "tweet_messages.parque[t]")
 
 
 def archive_messages_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,10 @@ ARCHIVE_COLUMNS = ["author_id", "created_at", "text"]
 ARCHIVE_SCHEMA = "author_id string, created_at string, text string, minute string"
 
 
+#: Stands for an empty text while archive files are read; no message holds this control character alone.
+EMPTY = "\x1a"
+
+
 @dataclass
 class ArchivePaths:
     """Where the consumer writes: archive, rejects and their checkpoints."""
@@ -109,8 +113,9 @@ def run_archive(spark: SparkSession, topic: str, root: str, max_files_per_trigge
 
 def read_archive(spark: SparkSession, paths: ArchivePaths) -> DataFrame:
     """The committed archive rows as (minute, author_id, created_at, text)."""
-    rows = spark.read.options(**READ_OPTIONS).schema(ARCHIVE_SCHEMA).csv(paths.archive)
-    return rows.select("minute", *ARCHIVE_COLUMNS)
+    # Quoted empty values are empty texts, bare ones NULL; only a marker tells them apart when reading.
+    rows = spark.read.options(**READ_OPTIONS).option("emptyValue", EMPTY).schema(ARCHIVE_SCHEMA).csv(paths.archive)
+    return rows.select("minute", *(F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)).alias(c) for c in ARCHIVE_COLUMNS))
 
 
 def read_rejects(spark: SparkSession, paths: ArchivePaths) -> DataFrame:
