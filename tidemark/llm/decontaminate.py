@@ -27,8 +27,8 @@ BLOCK_CHARACTERS = 8 << 20
 
 
 def plain(text: str) -> str:
-    """A text in lower case with single spaces, as items and documents are compared."""
-    return " ".join(text.lower().split())
+    """A text without case and with single spaces, as items and documents are compared."""
+    return " ".join(text.casefold().split())
 
 
 def pieces(item: str, budget: int) -> Iterator[tuple[int, str]]:
