@@ -10,6 +10,7 @@ the documents they look for.
 from __future__ import annotations
 
 import functools
+import os
 import re
 import zlib
 
@@ -27,10 +28,11 @@ FILE = "byte_bpe_50k.json"
 #: Id 0, which ends every document.
 END = id_bytes([0])
 CACHED = 700_000
-#: White space followed by other characters, or trailing white space: no token crosses such a border.
-#: The characters are those that Unicode calls white space.
+#: The characters that Unicode calls white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: Stretches that no token crosses: white space with what follows it, where a letter or digit before
+#: a punctuation mark ends the stretch too, so that words are met again whatever follows them.
+_CHUNK = re.compile(f"[{_SPACE}]*+[^\\W_]++(?=[.,;:!?])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 WRITE_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.row.index.stride": "1000",
@@ -43,6 +45,8 @@ class ByteEncoder:
     """Encodes texts with the tokenizers library, asking it once for each stretch between white space."""
 
     def __init__(self, path: str):
+        # Tasks keep all cores busy already; the library's own threads only add work.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.seen: dict[str, bytes] = {}
