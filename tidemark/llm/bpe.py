@@ -10,10 +10,12 @@ from __future__ import annotations
 import functools
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tidemark.llm.batches import id_bytes, joined, list_column, map_texts
+from tidemark.llm.batches import id_bytes, list_column, map_texts
 from tidemark.llm.word_vocabulary import FILE, WordVocabulary, chunks, load_word_vocabulary, vocabulary_path
 
 #: Chunks and words whose ids a Python worker remembers; a full cache starts anew.
@@ -47,34 +49,37 @@ def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, i
     return [s for s in symbols if s >= 0]
 
 
-class Encoder:
-    """Encodes texts, remembering the ids of the words and chunks it has seen."""
+class Words(dict[str | int, bytes]):
+    """The ids of each piece met so far; a new one is merged when it is looked up."""
 
     def __init__(self, vocabulary: WordVocabulary):
         self.vocabulary = vocabulary
-        self.words: dict[str, bytes] = {}
-        self.seen: dict[str, bytes] = {}
 
-    def _piece(self, piece: str | int) -> bytes:
+    def __missing__(self, piece: str | int) -> bytes:
         if isinstance(piece, int):
             return id_bytes([piece])
-        ids = self.words.get(piece)
-        if ids is None:
-            ids = id_bytes(merge_symbols(self.vocabulary.first_symbols(piece), self.vocabulary.merges))
-            if len(self.words) >= CACHED:
-                self.words.clear()
-            self.words[piece] = ids
+        if len(self) >= CACHED:
+            self.clear()
+        ids = id_bytes(merge_symbols(self.vocabulary.first_symbols(piece), self.vocabulary.merges))
+        self[piece] = ids
         return ids
 
-    def _fill(self, parts: set[str]) -> None:
-        for part in parts:
-            self.seen[part] = b"".join(map(self._piece, self.vocabulary.pieces(part)))
+
+class Encoder(dict[str, bytes]):
+    """Encodes texts, remembering the ids of each stretch between spaces; a new one is encoded when looked up."""
+
+    def __init__(self, vocabulary: WordVocabulary):
+        self.words = Words(vocabulary)
+
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= CACHED:
+            self.clear()
+        self[chunk] = ids = b"".join(map(self.words.__getitem__, self.words.vocabulary.pieces(chunk)))
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The token ids of a whole text, as ``id_bytes``."""
-        if len(self.seen) >= CACHED:
-            self.seen.clear()
-        return joined(chunks(text), self.seen, self._fill)
+        return b"".join(map(self.__getitem__, chunks(text)))
 
 
 @functools.lru_cache(maxsize=2)
@@ -111,7 +116,10 @@ def decode(tokens: DataFrame, folder: str | None = None) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 piece = batch.slice(start, 500)
-                texts = [" ".join(map(strings.__getitem__, ids or ())) for ids in piece.column("token_ids").to_pylist()]
+                ids = piece.column("token_ids")
+                words = list(map(strings.__getitem__, ids.flatten().to_numpy().tolist()))
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()).tolist()
+                texts = [" ".join(words[a:b]) for a, b in zip([0, *ends], ends)]
                 yield pa.record_batch(
                     [piece.column("doc_id"), piece.column("token_ids"), pa.array(texts, pa.string())],
                     ["doc_id", "token_ids", "text"],
