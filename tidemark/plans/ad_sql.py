@@ -193,12 +193,6 @@ UNION ALL
 SELECT 'ad_events', line_no, 'duplicate_key' FROM valid_lines
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY line_no) > 1
 """
-LOOKUP_DIMENSIONS_SQL = (
-    f"WITH {CODE_LISTS} "
-    "SELECT 'location' AS dimension, CAST(id AS INTEGER) AS id, name FROM location_codes "
-    "UNION ALL SELECT 'interest', id, name FROM interest_codes "
-    "UNION ALL SELECT 'device', id, name FROM device_codes"
-)
 NORMALIZE_USERS_SQL = LOADED + "SELECT line_no, user_id, age, gender, CAST(location_id AS INTEGER) AS location_id, signup_date FROM user_lines"
 USER_INTERESTS_SQL = LOADED + "SELECT user_id, CAST(interest_id AS INTEGER) AS interest_id FROM user_interests"
 ADVERTISER_DIMENSION_SQL = LOADED + "SELECT * FROM advertisers"
