@@ -227,8 +227,10 @@ def test_document_store_is_found_again_and_appends_once(spark, data_root):
     U.DocumentStore(spark, root).migrate(U.user_profiles(ads), events)
     reopened = U.DocumentStore(spark, root)
     first = _rows(U.documents_as_json(reopened.read()))
+    assert first == _rows(U.documents_as_json(U.build_documents(U.user_profiles(ads), events)))
+    files = set(reopened.chunks().inputFiles())
     reopened.append(events)
-    assert _rows(U.documents_as_json(U.DocumentStore(spark, root).read())) == first
+    assert set(U.DocumentStore(spark, root).chunks().inputFiles()) == files
 
 
 def test_clustered_write_spreads_a_hot_key(spark):

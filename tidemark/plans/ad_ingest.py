@@ -26,13 +26,14 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.codes import encode
 from tidemark.functions.text import parse_targeting as parse_targeting_text
 from tidemark.operators.lines import distinct_lines, first_per_key, rejects
 from tidemark.operators.ranking import number_rows
+from tidemark.sources.csv_files import read_numbered_lines
 from tidemark.sources.keyed import insert_if_absent, read_table, table_exists
 from tidemark.sources.raw import read_raw
 
@@ -390,9 +391,47 @@ def load_ads(raw: RawAds) -> Ads:
     return Ads(campaigns, advertisers, targeting, users, interests, events)
 
 
-def loaded_ads(spark: SparkSession, data_dir: str) -> Ads:
-    """Read the raw ad tables in ``data_dir`` and load them lazily."""
-    return load_ads(read_raw_ads(spark, data_dir))
+def lines_of_matching_events(raw_events: DataFrame, condition: Column) -> DataFrame:
+    """All lines of the events that have a line meeting ``condition``.
+
+    Which line of an event wins depends on its other lines, so a filter on
+    loaded events can't drop single lines before the winners are known. It can
+    drop events no line of which meets it.
+    """
+    ids = raw_events.where(condition).select("event_id").distinct()
+    return raw_events.join(ids, "event_id", "left_semi")
+
+
+def loaded_ads(spark: SparkSession, data_dir: str, events: Column | None = None) -> Ads:
+    """Read the raw ad tables in ``data_dir`` and load them lazily.
+
+    With a condition ``events`` on the raw columns, impressions that can't
+    meet it may be missing; those that do are all there.
+    """
+    raw = read_raw_ads(spark, data_dir)
+    if events is not None:
+        raw.events = lines_of_matching_events(raw.events, events)
+    return load_ads(raw)
+
+
+def read_ad_files(spark: SparkSession, folder: str) -> RawAds:
+    """The three CSV deliveries in ``folder``, each a folder named as its raw table."""
+    return RawAds(*(read_numbered_lines(spark, f"{folder}/{name}", name) for name in ("ad_campaigns", "ad_users", "ad_events")))
+
+
+def winning_lines(raw: RawAds) -> DataFrame:
+    """(table, key, line_no): the line that each loaded campaign, user and event comes from."""
+
+    def rows(table: str, lines: DataFrame, key: str) -> DataFrame:
+        return lines.groupBy(F.lit(table).alias("table"), F.col(key).cast("string").alias("key")).agg(
+            F.min("line_no").alias("line_no")
+        )
+
+    return (
+        rows("campaigns", raw.campaigns, "campaign_id")
+        .unionByName(rows("users", raw.users, "user_id"))
+        .unionByName(rows("events", dedupe_first(raw.events, raw.users), "event_id"))
+    )
 
 
 class AdStore:
@@ -470,3 +509,11 @@ class AdStore:
 
     def rejects(self) -> DataFrame:
         return self.read("rejects")
+
+
+def load_ad_files(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load the CSV deliveries in ``folder`` into an ``AdStore`` at ``root``; return each loaded key's line."""
+    raw = read_ad_files(spark, folder)
+    store = AdStore(spark, root)
+    store.load_all(raw)
+    return winning_lines(raw)

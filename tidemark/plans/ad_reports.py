@@ -37,7 +37,7 @@ BUDGET_THRESHOLD = 80
 PROFILE_COLUMNS = ["user_id", "age", "gender", "location", "interests", "signup_date", "total"]
 
 
-def _ts_range(col: str, start: dt.datetime, end: dt.datetime):
+def ts_range(col: str, start: dt.datetime, end: dt.datetime):
     return (F.col(col) >= F.lit(start).cast("timestamp_ntz")) & (F.col(col) < F.lit(end).cast("timestamp_ntz"))
 
 
@@ -125,14 +125,13 @@ def top_campaigns_by_ctr(
     """One advertiser's ``n`` campaigns with the highest click-through rate in [start, end).
 
     The advertiser's campaign ids are found on the small dimension side
-    first; the impressions are then filtered by time (pushed to the scan)
-    and semi-joined to those ids before aggregating per campaign id.
+    first; the impressions are then filtered by time and semi-joined to those ids before aggregating per campaign id.
     """
     own = (
         ads.campaigns.join(ads.advertisers.where(F.col("advertiser_name") == advertiser_name), "advertiser_id")
         .select("campaign_id", "campaign_name")
     )
-    events = ads.events.where(_ts_range("ts", start, end)).join(own.select("campaign_id"), "campaign_id", "left_semi")
+    events = ads.events.where(ts_range("ts", start, end)).join(own.select("campaign_id"), "campaign_id", "left_semi")
     totals = campaign_totals(events).join(own, "campaign_id")
     ranked = totals.select("campaign_id", "campaign_name", percent_half_up("clicks", "impressions").alias("ctr"))
     return top_n(ranked, n, [F.desc("ctr"), F.asc("campaign_id")])
@@ -149,7 +148,7 @@ def _spend_by_advertiser(ads: Ads, events: DataFrame) -> DataFrame:
 
 def advertiser_spend(ads: Ads, start: dt.datetime = SPEND_START, end: dt.datetime = SPEND_END) -> DataFrame:
     """Ad cost per advertiser within [start, end), highest first."""
-    spend = _spend_by_advertiser(ads, ads.events.where(_ts_range("ts", start, end)))
+    spend = _spend_by_advertiser(ads, ads.events.where(ts_range("ts", start, end)))
     return spend.orderBy(F.desc_nulls_last("spend"), "advertiser_id")
 
 

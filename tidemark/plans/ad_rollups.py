@@ -140,21 +140,21 @@ def rollups(ads: Ads) -> dict[str, DataFrame]:
     }
 
 
-def _day_range(col: str, day: dt.date) -> Column:
+def day_range(col: str, day: dt.date, days: int = 1) -> Column:
+    """Times on ``day`` and the days after it, ``days`` in all."""
     lo = F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    hi = F.lit(dt.datetime.combine(day + dt.timedelta(days=days), dt.time())).cast("timestamp_ntz")
     return (F.col(col) >= lo) & (F.col(col) < hi)
 
 
 def campaign_ctr_on_date(ads: Ads, campaign_name: str = CTR_CAMPAIGN, day: dt.date = CTR_DATE) -> DataFrame:
     """One campaign name's ctr on one impression day, rounded half up to 2 places.
 
-    The day becomes a ``ts`` range on the scan and the name a filter on the
-    campaign dimension, so only that day's impressions of that name are read
-    and aggregated.
+    The day becomes a ``ts`` range and the name a filter on the campaign
+    dimension, so only that day's impressions of that name are aggregated.
     """
     ids = ads.campaigns.where(F.col("campaign_name") == campaign_name).select("campaign_id")
-    events = ads.events.where(_day_range("ts", day)).join(ids, "campaign_id", "left_semi")
+    events = ads.events.where(day_range("ts", day)).join(ids, "campaign_id", "left_semi")
     return (
         events.agg(F.count(F.lit(1)).alias("impressions"), F.count("click_ts").alias("clicks"))
         .where(F.col("impressions") > 0)

@@ -2,17 +2,13 @@
 
 A document is a profile (user_id, age, gender, location, interests) plus
 ``events``, an array of enriched impressions sorted newest first (ts
-descending, ties by event_id ascending). Stored documents nest the array
-natively as ``array<struct>``; queries render it as JSON text with times
-written 'yyyy-MM-dd HH:mm:ss' and nulls kept.
-
-Building the arrays. The most active user holds about 2% of all
-impressions, so a single ``collect_list`` per user would sort that share
-inside one task. Arrays are built in two steps instead: impressions are
-collected and sorted per (user, hour) - many small groups spread over all
-tasks - and the per-user step only orders the pre-sorted hour chunks and
-concatenates them. The final document of a hot user is still one value, as
-the document model requires.
+descending, ties by event_id ascending). Queries render it as JSON text with
+times written 'yyyy-MM-dd HH:mm:ss' and nulls kept.
+
+The most active user holds about 2% of all impressions, so documents are
+stored in pieces: profiles once, and impressions in short sorted arrays per
+user and day. A user's whole array exists only in the result of a query that
+asks for it, joined from sorted pieces.
 
 Reports over the documents (hourly clicks, ad fatigue, top categories) read
 the same rows directly from the enriched impressions of profiled users
@@ -23,16 +19,16 @@ aggregated group-bys.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.codes import decode
 from tidemark.operators.ranking import top_n_per_key
 from tidemark.plans.ad_ingest import Ads
 from tidemark.plans.ad_reports import advertised_campaigns, interest_names
-from tidemark.sources.keyed import read_table, table_exists
+from tidemark.session import stored
+from tidemark.sources.keyed import read_table, replace_partitions, table_exists, write_table
 
 # Fields of one enriched impression, in document order.
 EVENT_FIELDS = [
@@ -51,6 +47,14 @@ EVENT_FIELDS = [
 ]
 PROFILE_FIELDS = ["user_id", "age", "gender", "location", "interests"]
 
+# Most impressions that one stored value holds.
+CHUNK_EVENTS = 20
+CHUNK_SCHEMA = (
+    "user_id bigint, date date, chunk int, events array<struct<campaign_id: bigint, campaign_name: string, "
+    "advertiser_name: string, min_age: int, max_age: int, interest: string, location: string, event_id: string, "
+    "user_id: bigint, device_type: string, ts: timestamp_ntz, click_ts: timestamp_ntz>>"
+)
+
 # How times are written inside JSON documents.
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -149,15 +153,48 @@ def event_arrays(events: DataFrame) -> DataFrame:
     )
 
 
-def build_documents(profiles: DataFrame, events: DataFrame) -> DataFrame:
-    """Documents for every profile; a profile without impressions gets an empty array."""
-    arrays = event_arrays(events.join(profiles.select("user_id"), "user_id", "left_semi"))
+def with_events(profiles: DataFrame, arrays: DataFrame) -> DataFrame:
+    """Profiles with their (user_id, events) arrays; a profile without events gets an empty one."""
     empty = F.array().cast(arrays.schema["events"].dataType)
     return profiles.join(arrays, "user_id", "left").select(
         *PROFILE_FIELDS, F.coalesce("events", empty).alias("events")
     )
 
 
+def build_documents(profiles: DataFrame, events: DataFrame) -> DataFrame:
+    """Documents for every profile, straight from the impressions."""
+    return with_events(profiles, event_arrays(events.join(profiles.select("user_id"), "user_id", "left_semi")))
+
+
+def event_chunks(events: DataFrame, size: int = CHUNK_EVENTS) -> DataFrame:
+    """(user_id, date, chunk, events): a user's impressions of a day, newest first, ``size`` to an array.
+
+    Chunks count from 1 within the day. An impression's place is its place
+    within its hour after all later hours of the day, so a busy user's day is
+    sorted by several tasks.
+    """
+    hour = ["user_id", "date", "_hour"]
+    timed = events.withColumn("date", F.to_date("ts")).withColumn("_hour", F.hour("ts"))
+    later = Window.partitionBy("user_id", "date").orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    counts = timed.groupBy(*hour).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(*hour, F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_later"))
+    within = F.row_number().over(Window.partitionBy(*hour).orderBy(F.desc("ts"), "event_id"))
+    place = F.col("_later") + F.col("_within") - 1
+    return (
+        timed.withColumn("_within", within)
+        .join(offsets, hour)
+        .groupBy("user_id", "date", (F.floor(place / size) + 1).cast("int").alias("chunk"))
+        .agg(sort_events(F.collect_list(F.struct(*EVENT_FIELDS))).alias("events"))
+    )
+
+
+def chunks_as_arrays(chunks: DataFrame) -> DataFrame:
+    """(user_id, events): each user's chunks joined into one array, newest first."""
+    piece = F.struct("date", (-F.col("chunk")).alias("_place"), "events")
+    newest_first = F.sort_array(F.collect_list(piece), asc=False)
+    return chunks.groupBy("user_id").agg(F.flatten(F.transform(newest_first, lambda c: c["events"])).alias("events"))
+
+
 def documents_as_json(docs: DataFrame) -> DataFrame:
     """Render the events array of each document as JSON text."""
     return docs.select(*[c for c in docs.columns if c != "events"], events_json("events").alias("events"))
@@ -268,77 +305,56 @@ def top_user_categories(ads: Ads, n: int = 3) -> DataFrame:
 
 
 class DocumentStore:
-    """The user document collection as a Parquet table keyed by user_id.
-
-    Each write produces a new version folder; once it is complete, a row
-    naming it is appended to the small ``_versions`` table, and readers take
-    the latest complete version. A failed write therefore never becomes
-    visible, and another process opening the same root sees the same
-    documents. Nothing is deleted. Appends merge a batch of impressions into
-    the stored arrays, skipping event ids a document already holds.
+    """The user documents under one folder, in pieces of bounded size.
+
+    ``profiles`` holds one row per user, ``event_chunks`` the impressions as
+    ``event_chunks`` cuts them, partitioned by date. Adding impressions
+    rewrites only the dates they fall on. Whole documents are put together
+    when they are read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _new_version(self) -> str:
-        return f"v-{uuid.uuid4().hex[:12]}"
+    def profiles(self) -> DataFrame:
+        return read_table(self.spark, f"{self.root}/profiles")
 
-    def _publish(self, version: str) -> None:
-        row = self.spark.range(1).select(
-            F.lit(version).alias("version"), F.current_timestamp().alias("published_at")
-        )
-        row.write.mode("append").parquet(f"{self.root}/_versions")
-
-    def current(self) -> str | None:
-        """The folder of the latest complete version, or None before the first write."""
-        versions = f"{self.root}/_versions"
-        if not table_exists(self.spark, versions):
-            return None
-        latest = read_table(self.spark, versions).orderBy(F.desc("published_at"), F.desc("version")).first()
-        return f"{self.root}/{latest.version}"
+    def chunks(self) -> DataFrame:
+        path = f"{self.root}/event_chunks"
+        if not table_exists(self.spark, path):
+            return self.spark.createDataFrame([], CHUNK_SCHEMA)
+        return read_table(self.spark, path).select("user_id", "date", "chunk", "events")
 
     def read(self) -> DataFrame:
-        path = self.current()
-        if path is None:
-            raise RuntimeError("no documents stored yet")
-        return read_table(self.spark, path)
+        return with_events(self.profiles(), chunks_as_arrays(self.chunks()))
 
     def migrate(self, profiles: DataFrame, events: DataFrame) -> None:
-        """Store profiles first, then their impressions as sorted arrays."""
-        version = self._new_version()
-        build_documents(profiles, events).repartition("user_id").write.parquet(f"{self.root}/{version}")
-        self._publish(version)
+        """Store the profiles, then those of their impressions that are not stored yet."""
+        write_table(profiles.select(*PROFILE_FIELDS), f"{self.root}/profiles", cluster_by=["user_id"])
+        self.append(events)
 
     def append(self, events: DataFrame) -> None:
-        """Add impressions to stored documents; event ids already present are skipped."""
-        docs = self.read()
-        present = docs.select("user_id", F.explode("events").alias("e")).select("user_id", F.col("e.event_id").alias("event_id"))
-        fresh = events.join(docs.select("user_id"), "user_id", "left_semi").join(
-            present, ["user_id", "event_id"], "left_anti"
-        )
-        added = event_arrays(fresh).withColumnRenamed("events", "_added")
-        merged = docs.join(added, "user_id", "left").select(
-            *PROFILE_FIELDS,
-            F.when(F.col("_added").isNull(), F.col("events"))
-            .otherwise(sort_events(F.concat("events", "_added")))
-            .alias("events"),
-        )
-        version = self._new_version()
-        merged.repartition("user_id").write.parquet(f"{self.root}/{version}")
-        self._publish(version)
-
-
-def append_user_events(spark: SparkSession, ads: Ads, root: str, cutoff: dt.datetime = APPEND_CUTOFF) -> DataFrame:
+        """Add profiled users' impressions; event ids that are stored already are skipped."""
+        chunks = self.chunks()
+        known = chunks.select(F.explode("events.event_id").alias("event_id"))
+        profiled = events.join(self.profiles().select("user_id"), "user_id", "left_semi")
+        fresh = stored(profiled.join(known, "event_id", "left_anti").select(*EVENT_FIELDS), "new-events")
+        dates = fresh.select(F.to_date("ts").alias("date")).distinct()
+        kept = chunks.join(dates, "date", "left_semi").select(F.inline("events"))
+        # The dates' old files are read until the new chunks are complete.
+        merged = stored(event_chunks(kept.unionByName(fresh)), "event-chunks")
+        replace_partitions(merged, f"{self.root}/event_chunks", "date", ["user_id", "chunk"])
+
+
+def store_in_two_deliveries(spark: SparkSession, ads: Ads, root: str, cutoff: dt.datetime = APPEND_CUTOFF) -> DocumentStore:
     """Migrate impressions before ``cutoff``, then append every impression.
 
     The stored documents equal a one-shot migration; appending the same batch
     again adds nothing.
     """
     store = DocumentStore(spark, root)
-    profiles = user_profiles(ads)
     events = enriched_events(ads)
-    store.migrate(profiles, events.where(F.col("ts") < F.lit(cutoff).cast("timestamp_ntz")))
+    store.migrate(user_profiles(ads), events.where(F.col("ts") < F.lit(cutoff).cast("timestamp_ntz")))
     store.append(events)
-    return documents_as_json(store.read())
+    return store

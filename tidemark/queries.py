@@ -11,7 +11,9 @@ into a fresh folder under the session's shared checkpoint folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import ad_ingest, ad_reports, ad_rollups, messages, reviews, user_documents
@@ -21,8 +23,9 @@ from tidemark.sources.raw import read_raw, table_path
 from tidemark.streaming import archive
 
 
-def _ads(spark: SparkSession, data_dir: str) -> ad_ingest.Ads:
-    return ad_ingest.loaded_ads(spark, data_dir)
+def _ads(spark: SparkSession, data_dir: str, events: Column | None = None) -> ad_ingest.Ads:
+    """The loaded ad tables; ``events`` is a condition that the wanted impressions meet."""
+    return ad_ingest.loaded_ads(spark, data_dir, events)
 
 
 def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -143,11 +146,15 @@ def top_users_by_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_campaigns_by_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ad_reports.top_campaigns_by_ctr(_ads(spark, data_dir))
+    return ad_reports.top_campaigns_by_ctr(
+        _ads(spark, data_dir, ad_reports.ts_range("ts", ad_reports.FLAGSHIP_START, ad_reports.FLAGSHIP_END))
+    )
 
 
 def advertiser_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ad_reports.advertiser_spend(_ads(spark, data_dir))
+    return ad_reports.advertiser_spend(
+        _ads(spark, data_dir, ad_reports.ts_range("ts", ad_reports.SPEND_START, ad_reports.SPEND_END))
+    )
 
 
 def campaign_cpc_cpm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,23 +229,27 @@ def daily_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_ctr_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ad_rollups.campaign_ctr_on_date(_ads(spark, data_dir))
+    return ad_rollups.campaign_ctr_on_date(_ads(spark, data_dir, ad_rollups.day_range("ts", ad_rollups.CTR_DATE)))
 
 
 def user_recent_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad_rollups.user_recent_timeline(ad_rollups.user_timeline(_ads(spark, data_dir)))
 
 
+def _trailing() -> Column:
+    return ad_rollups.day_range("ts", ad_rollups.AS_OF - dt.timedelta(ad_rollups.TRAILING_DAYS), ad_rollups.TRAILING_DAYS)
+
+
 def top_advertisers_30d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ad_rollups.top_advertisers_30d(ad_rollups.daily_advertiser_spend(_ads(spark, data_dir)))
+    return ad_rollups.top_advertisers_30d(ad_rollups.daily_advertiser_spend(_ads(spark, data_dir, _trailing())))
 
 
 def top_region_advertisers_30d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ad_rollups.top_region_advertisers_30d(ad_rollups.daily_region_spend(_ads(spark, data_dir)))
+    return ad_rollups.top_region_advertisers_30d(ad_rollups.daily_region_spend(_ads(spark, data_dir, _trailing())))
 
 
 def top_clickers_30d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ad_rollups.top_clickers_30d(ad_rollups.daily_user_clicks(_ads(spark, data_dir)))
+    return ad_rollups.top_clickers_30d(ad_rollups.daily_user_clicks(_ads(spark, data_dir, _trailing())))
 
 
 def upsert_daily_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,14 +260,28 @@ def upsert_daily_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- user documents
 
 
+def _stored_ads(spark: SparkSession, data_dir: str, root: str) -> ad_ingest.Ads:
+    store = ad_ingest.AdStore(spark, f"{root}/tables")
+    store.load_all(ad_ingest.read_raw_ads(spark, data_dir))
+    return store.ads()
+
+
 def migrate_user_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the document collection; return it with events as JSON text."""
-    store = user_documents.DocumentStore(spark, job_dir(spark, "migrate_user_documents"))
-    ads = _ads(spark, data_dir)
+    """Load the ad files, store the document collection; return it with events as JSON text."""
+    root = job_dir(spark, "migrate_user_documents")
+    ads = _stored_ads(spark, data_dir, root)
+    store = user_documents.DocumentStore(spark, f"{root}/documents")
     store.migrate(user_documents.user_profiles(ads), user_documents.enriched_events(ads))
     return user_documents.documents_as_json(store.read())
 
 
+def user_document_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the documents in two deliveries; return their pieces, events as JSON text."""
+    root = job_dir(spark, "user_document_chunks")
+    store = user_documents.store_in_two_deliveries(spark, _stored_ads(spark, data_dir, root), f"{root}/documents")
+    return user_documents.documents_as_json(store.chunks())
+
+
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_documents.user_profiles(_ads(spark, data_dir))
 
@@ -266,16 +291,19 @@ def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_documents.append_user_events(spark, _ads(spark, data_dir), job_dir(spark, "append_user_events"))
+    """Store the documents in two deliveries; return them whole, events as JSON text."""
+    root = job_dir(spark, "append_user_events")
+    store = user_documents.store_in_two_deliveries(spark, _stored_ads(spark, data_dir, root), f"{root}/documents")
+    return user_documents.documents_as_json(store.read())
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_documents.user_history(_ads(spark, data_dir))
+    return user_documents.user_history(_ads(spark, data_dir, F.col("user_id") == user_documents.HISTORY_USER))
 
 
 def export_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history document to a JSON file and return it as written."""
-    doc = user_documents.export_user_history(_ads(spark, data_dir))
+    doc = user_documents.export_user_history(_ads(spark, data_dir, F.col("user_id") == user_documents.HISTORY_USER))
     path = job_dir(spark, "export_user_history")
     user_documents.write_export(doc, path)
     return user_documents.read_export(spark, path)
@@ -286,7 +314,9 @@ def user_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_documents.hourly_clicks(_ads(spark, data_dir))
+    return user_documents.hourly_clicks(
+        _ads(spark, data_dir, ad_reports.ts_range("click_ts", user_documents.HOURLY_START, user_documents.HOURLY_END))
+    )
 
 
 def ad_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.operators.ranking import number_rows
 from tidemark.sources.raw import RAW_SCHEMAS
 
 # Options shared by every CSV read and write: RFC 4180 quoting with doubled quotes.
@@ -36,6 +37,9 @@ READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+#: Stands for an empty text while files are read; no value holds this control character alone.
+EMPTY = "\x1a"
+
 
 def read_csv(spark: SparkSession, path: str, schema: str, by_header: bool = True) -> DataFrame:
     """Read CSV files into the columns of ``schema``.
@@ -74,6 +78,26 @@ def read_tweet_file(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, RAW_SCHEMAS["tweets"], by_header=False)
 
 
+def read_numbered_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Raw ad table ``table`` from its CSV files, with ``line_no`` counting records from 1.
+
+    Fields are taken by position and header lines skipped. Records count
+    through the files in name order. Quoted empty values are empty texts, bare
+    ones NULL, and values that don't fit their column's type NULL as well.
+    Files whose values may span lines are read by one task each, so a record's
+    place in its file is certain; deliver large tables as several files.
+    """
+    fields = [f for f in StructType.fromDDL(RAW_SCHEMAS[table]).fields if f.name != "line_no"]
+    texts = ", ".join(f"{f.name} string" for f in fields)
+    lines = spark.read.options(**READ_OPTIONS).option("emptyValue", EMPTY).schema(texts).csv(path)
+    placed = lines.select(
+        *(F.when(F.col(f.name) == EMPTY, "").otherwise(F.col(f.name)).try_cast(f.dataType).alias(f.name) for f in fields),
+        F.col("_metadata.file_path").alias("_file"),
+        F.monotonically_increasing_id().alias("_place"),
+    )
+    return number_rows(placed, ["_file", "_place"], "line_no").drop("_file", "_place")
+
+
 def write_ordered_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with CSV parts whose name order is the row order of ``df``.
 

@@ -31,17 +31,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans.messages import TOPIC_SCHEMA, bucket_decoded, decode_messages
-from tidemark.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
+from tidemark.sources.csv_files import EMPTY, READ_OPTIONS, WRITE_OPTIONS
 from tidemark.sources.keyed import by_partition_value
 
 ARCHIVE_COLUMNS = ["author_id", "created_at", "text"]
 ARCHIVE_SCHEMA = "author_id string, created_at string, text string, minute string"
 
 
-#: Stands for an empty text while archive files are read; no message holds this control character alone.
-EMPTY = "\x1a"
-
-
 @dataclass
 class ArchivePaths:
     """Where the consumer writes: archive, rejects and their checkpoints."""
