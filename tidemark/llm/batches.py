@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text that a task works on at a time; a single longer text is a slice of its own.
@@ -47,6 +47,12 @@ def map_texts(
     return texts.mapInArrow(run, schema)
 
 
+def document_key() -> Column:
+    """The doc_id of a row or, without one, a number made of its text that lies above all usual ids."""
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 61) - 1)).bitwiseOR(F.lit(1 << 61))
+    return F.coalesce(F.col("doc_id").cast("bigint"), made)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' bytes in a row, and where each text starts, with the end of the last."""
     encoded = texts.cast(pa.large_binary())

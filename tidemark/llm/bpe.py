@@ -7,7 +7,6 @@ skipped when they come up. Decoding joins the vocabulary's strings.
 
 from __future__ import annotations
 
-import functools
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -18,8 +17,8 @@ from pyspark.sql import DataFrame
 from tidemark.llm.batches import id_bytes, list_column, map_texts
 from tidemark.llm.word_vocabulary import FILE, WordVocabulary, chunks, load_word_vocabulary, vocabulary_path
 
-#: Chunks and words whose ids a Python worker remembers; a full cache starts anew.
-CACHED = 700_000
+#: Chunks and words whose ids a task remembers; a full cache starts anew, and a task's end frees it.
+CACHED = 250_000
 
 
 def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
@@ -82,11 +81,6 @@ class Encoder(dict[str, bytes]):
         return b"".join(map(self.__getitem__, chunks(text)))
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(path: str) -> Encoder:
-    return Encoder(load_word_vocabulary(path))
-
-
 def encode(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Encode every whole text: (doc_id, token_ids array<int>), one row per input row.
 
@@ -95,9 +89,12 @@ def encode(docs: DataFrame, folder: str | None = None) -> DataFrame:
     machine and defaults to ``$TOKENIZER_DIR``.
     """
 
+    ready: list[Encoder] = []  # empty when a task starts
+
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoder = _encoder(vocabulary_path(FILE, folder))
-        ids = list_column([encoder.encode(text) for text in batch.column("text").to_pylist()])
+        if not ready:
+            ready.append(Encoder(load_word_vocabulary(vocabulary_path(FILE, folder))))
+        ids = list_column([ready[0].encode(text) for text in batch.column("text").to_pylist()])
         return pa.record_batch([batch.column("doc_id"), ids], ["doc_id", "token_ids"])
 
     return map_texts(docs, work, "doc_id bigint, token_ids array<int>")

@@ -16,12 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import map_texts
+from tidemark.llm.batches import document_key, map_texts
 
 #: One edit is allowed for each so many characters of an item.
 CHARACTERS_PER_EDIT = 20
-#: Shorter items are ordinary phrases and are not searched.
-LEAST_CHARACTERS = 20
 #: Characters of items searched in one pass over the documents, which bounds what a task is sent.
 BLOCK_CHARACTERS = 8 << 20
 
@@ -65,6 +63,12 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether a stretch neither begins nor ends inside a word."""
+    before, after = text[max(0, start - 1) : start + 1], text[end - 1 : end + 1]
+    return not (start and before.isalnum()) and not (end < len(text) and after.isalnum())
+
+
 class ItemSearch:
     """Searches texts for a block of items."""
 
@@ -88,6 +92,11 @@ class ItemSearch:
         for number, where in starts.items():
             item_id, item = self.items[number]
             budget = len(item) // CHARACTERS_PER_EDIT
+            if not budget:
+                ends = (start + len(item) for start in sorted(where) if stands_alone(text, start, start + len(item)))
+                if (end := next(ends, None)) is not None:
+                    yield item_id, 0, end
+                continue
             best = (budget + 1, 0)
             window_start = window_end = -1
             # Hits whose windows overlap share one comparison.
@@ -111,8 +120,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block: list[tuple[int, str]] = []
     size = 0
     for item_id, text in items.distinct().toLocalIterator():
-        text = plain(text)
-        if len(text) < LEAST_CHARACTERS:
+        if not (text := plain(text)):
             continue
         block.append((item_id, text))
         size += len(text)
@@ -129,9 +137,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Case and the amount of white space don't matter. ``distance`` is the
     number of edits of the closest match, at most one per
     ``CHARACTERS_PER_EDIT`` characters, and ``match_end`` where it ends in the
-    document's plain text. Null texts hold nothing and null or very short
-    items are never found. Repeated documents and items give a row each; an
-    empty benchmark gives none.
+    document's plain text. Items too short for an edit must stand in the text
+    as they are, not inside a longer word. Null texts hold nothing and null or
+    blank items are never found. Repeated documents and items give a row each;
+    an empty benchmark gives none.
 
     The benchmark is a stated query set: it is sent to the tasks in blocks of
     ``BLOCK_CHARACTERS``, with one pass over the documents for each block, and
@@ -166,5 +175,11 @@ def _search(docs: DataFrame, items: list[tuple[int, str]], schema: str) -> DataF
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, all columns as they are, without those that hold a benchmark item."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents, all columns as they are, without those that hold a benchmark item.
+
+    Rows without a doc_id are judged by their text like all others. Documents
+    with a null or empty text stay.
+    """
+    rows = docs.withColumn("_document", document_key())
+    leaks = find_leaks(rows.select(F.col("_document").alias("doc_id"), "text"), benchmark)
+    return rows.join(leaks.select(F.col("doc_id").alias("_document")).distinct(), "_document", "left_anti").select(*docs.columns)

@@ -125,14 +125,21 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """Measure and judge every document: one row per input row.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines (lines equal
-    to an earlier one, blank lines aside), n_repeat_words, line_chars and
-    kept_chars (characters of all lines, and of those left after removing
-    failed ones), base_failed and kept. Null and empty texts have no words and
-    are rejected; repeated rows are judged alike.
+    to an earlier one, blank lines aside), n_repeat_words, base_failed, kept,
+    line_chars and kept_chars (characters of all lines, and of those left
+    after removing failed ones). Null and empty texts have no words and are
+    rejected; repeated rows are judged alike.
     """
     failed, kept = decisions(F.col("measures"))
-    return docs.select("doc_id", measures(F.col("text")).alias("measures")).select(
-        "doc_id", "measures.*", failed.alias("base_failed"), kept.alias("kept")
+    counted = docs.select("doc_id", measures(F.col("text")).alias("measures"))
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return counted.select(
+        "doc_id",
+        *(f"measures.{name}" for name in names),
+        failed.alias("base_failed"),
+        kept.alias("kept"),
+        "measures.line_chars",
+        "measures.kept_chars",
     )
 
 
@@ -143,7 +150,11 @@ def decisions(m: Column) -> tuple[Column, Column]:
 
 
 def keep_prose(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns as they are and failed lines removed from ``text``."""
+    """The documents that pass, with their columns as they are and failed lines removed from ``text``.
+
+    Documents with a null or empty text have no words and go. Every row is
+    judged by its own text, so repeated rows stay or go together.
+    """
     _, kept = decisions(measures(F.col("text")))
     lines = F.filter(F.split("text", "\n"), lambda line: line_passes(line) | ~line.rlike(r"[^\x20\x09-\x0D]"))
     return docs.where(kept).withColumn("text", F.array_join(lines, "\n"))

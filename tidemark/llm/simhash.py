@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import map_texts, whole_groups
+from tidemark.llm.batches import document_key, map_texts, whole_groups
 from tidemark.llm.components import connected_components
 from tidemark.session import stored
 
@@ -201,8 +201,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return prints.join(named, F.col("fingerprint") == F.col("print")).select("doc_id", "fingerprint", "component_id")
 
 
-
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents, all columns as they are, without those whose group has a smaller doc_id."""
-    others = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The documents, all columns as they are, without those whose group has a smaller doc_id.
+
+    Rows that repeat a doc_id are one document, so they stay or go together.
+    Rows without a doc_id come after all others, and of those with equal texts
+    one is left. Null and empty texts are copies of each other.
+    """
+    nameless = docs.where("doc_id is null").dropDuplicates(["text"])
+    rows = docs.where("doc_id is not null").unionByName(nameless).withColumn("_document", document_key())
+    others = near_duplicates(rows.select(F.col("_document").alias("doc_id"), "text")).where("doc_id <> component_id")
+    left_out = others.select(F.col("doc_id").alias("_document")).distinct()
+    return rows.join(left_out, "_document", "left_anti").select(*docs.columns)

@@ -9,8 +9,6 @@ later merges, so the counts equal those of merging one pair at a time.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,8 +17,8 @@ from pyspark.sql import DataFrame
 from tidemark.llm.batches import map_texts
 from tidemark.llm.word_vocabulary import FILE, WordVocabulary, chunks, load_word_vocabulary, vocabulary_path
 
-#: Words and chunks whose count a Python worker remembers; a full cache starts anew.
-CACHED = 1_000_000
+#: Words and chunks whose count a task remembers; a full cache starts anew, and a task's end frees it.
+CACHED = 500_000
 NONE = np.iinfo(np.int32).max
 
 
@@ -102,11 +100,6 @@ class Counter:
         return [sum(map(self.seen.__getitem__, part)) for part in parts]
 
 
-@functools.lru_cache(maxsize=2)
-def _counter(path: str) -> Counter:
-    return Counter(load_word_vocabulary(path))
-
-
 def count_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Count the tokens of every whole text: (doc_id, n_bytes, n_tokens), one row per input row.
 
@@ -115,9 +108,13 @@ def count_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     ``$TOKENIZER_DIR``.
     """
 
+    ready: list[Counter] = []  # empty when a task starts
+
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if not ready:
+            ready.append(Counter(load_word_vocabulary(vocabulary_path(FILE, folder))))
         texts = batch.column("text")
-        counts = _counter(vocabulary_path(FILE, folder)).count(texts.to_pylist())
+        counts = ready[0].count(texts.to_pylist())
         sizes = pc.binary_length(texts).cast(pa.int64())
         return pa.record_batch(
             [batch.column("doc_id"), sizes, pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]

@@ -13,8 +13,14 @@ import os
 import unicodedata
 
 import regex
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 FILE = "word_bpe_49k.json"
+PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+#: From this character on Unicode still gains letters, so which are letters depends on a library's version;
+#: text with such characters is split by the tokenizers library itself.
+LATER_SCRIPTS = "\u0500"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -54,7 +60,10 @@ class WordVocabulary:
             (ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(spec["model"]["merges"])
         }
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self._piece = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+        self._piece = regex.compile(PIECE)
+        tokenizer = Tokenizer.from_str(json.dumps({**spec, "model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}))
+        self._normalize = tokenizer.normalizer.normalize_str
+        self._split = Split(Regex(PIECE), "removed", invert=True).pre_tokenize_str
 
     def pieces(self, chunk: str) -> list[str | int]:
         """Split a stretch of text into pieces to encode; special strings come as their ids."""
@@ -63,11 +72,16 @@ class WordVocabulary:
             if part in self.special:
                 found.append(self.special[part])
             else:
-                # Lower-casing works letter by letter: a capital sigma never takes its word-final form.
-                lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                found += self._piece.findall(lowered)
+                found += self._words(part)
         return found
 
+    def _words(self, part: str) -> list[str]:
+        """A part's words, numbers and runs of other characters, composed and lower-cased."""
+        if part and max(part) >= LATER_SCRIPTS:
+            return [piece for piece, _ in self._split(self._normalize(part))]
+        # Lower-casing works letter by letter: a capital sigma never takes its word-final form.
+        return self._piece.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+
     def first_symbols(self, piece: str) -> list[int]:
         """The symbols of a piece before any merge, one for each byte."""
         data = piece.encode()
