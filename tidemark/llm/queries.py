@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     bpe,
+    class_model,
     decontaminate,
     fuzzy_passages,
     quality,
@@ -113,3 +114,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a class-based language model and give every document's log probability, also by word counts alone."""
+    return class_model.score_texts(_table(spark, data_dir, "documents"))
