@@ -18,6 +18,7 @@ from rows import sorted_rows
 from tidemark.plans import ad_ingest, ad_reports, ad_rollups, reviews
 from tidemark.session import job_dir
 from tidemark.sources.csv_files import WRITE_OPTIONS, read_ordered_csv, read_review_export, read_tweet_file, write_ordered_csv
+from tidemark.sources.keyed import read_table, write_table
 from tidemark.sources.raw import RAW_SCHEMAS, read_raw
 from tidemark.streaming import archive
 
@@ -27,7 +28,7 @@ def _rows(df):
 
 
 def _snapshot(spark, root, names):
-    return {n: _rows(spark.read.parquet(f"{root}/{n}")) for n in names}
+    return {n: _rows(read_table(spark, f"{root}/{n}")) for n in names}
 
 
 # ---------------------------------------------------------------- built ad lines
@@ -234,14 +235,12 @@ def test_document_store_is_found_again_and_appends_once(spark, data_root):
 
 
 def test_clustered_write_spreads_a_hot_key(spark):
-    from tidemark.sources.keyed import write_table
-
     df = spark.range(30000).select(
         F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).alias("k"), "id"
     )
     path = job_dir(spark, "test_hot_key")
     write_table(df, path, cluster_by=["k"], sort_by=["k", "id"])
-    stored = spark.read.parquet(path)
+    stored = read_table(spark, path)
     files = stored.where("k = 1").select(F.col("_metadata.file_path")).distinct().count()
     assert files > 1
     assert _rows(stored) == _rows(df)

@@ -23,7 +23,7 @@ or skew-split joins, never a single task.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,9 +33,11 @@ from tidemark.functions.codes import encode
 from tidemark.functions.text import parse_targeting as parse_targeting_text
 from tidemark.operators.lines import distinct_lines, first_per_key, rejects
 from tidemark.operators.ranking import number_rows
+from tidemark.session import stored
 from tidemark.sources.csv_files import read_numbered_lines
-from tidemark.sources.keyed import insert_if_absent, read_table, table_exists
+from tidemark.sources.keyed import by_partition_value, insert_if_absent, read_table, table_exists, upsert_by_key, write_table
 from tidemark.sources.raw import read_raw
+from tidemark.sources.versions import VersionedTable
 
 # Impressions before this time form the first delivery of a two-step load.
 RELOAD_CUTOFF = dt.datetime(2024, 2, 15)
@@ -67,6 +69,8 @@ EVENT_COLUMNS = [
     "click_ts",
     "ad_revenue",
 ]
+#: Why a line can be rejected.
+REASONS = ("duplicate_key", "no_time", "orphan_user", "bad_targeting")
 TARGETING_COLUMNS = ["campaign_id", "min_age", "max_age", "interest_id", "location_id"]
 
 
@@ -200,23 +204,26 @@ def load_campaigns(
 # ---------------------------------------------------------------- events
 
 
-def campaign_by_name(raw_campaigns: DataFrame) -> DataFrame:
-    """(campaign_name, campaign_id) from the last campaign line carrying each exact name."""
+def campaign_by_name(raw_campaigns: DataFrame, order: Column | str = "line_no") -> DataFrame:
+    """(campaign_name, campaign_id, named_at) from the last campaign line carrying each exact name.
+
+    ``named_at`` is that line's place in ``order``.
+    """
     return (
         raw_campaigns.where(F.col("campaign_name").isNotNull() & (F.col("campaign_name") != ""))
         .groupBy("campaign_name")
-        .agg(F.max_by("campaign_id", "line_no").alias("campaign_id"))
+        .agg(F.max_by("campaign_id", order).alias("campaign_id"), F.max(order).alias("named_at"))
     )
 
 
-def _encode_events(raw_events: DataFrame, raw_campaigns: DataFrame) -> DataFrame:
+def _encode_events(raw_events: DataFrame, names: DataFrame) -> DataFrame:
     """Raw impressions with the campaign resolved by name and device/location coded.
 
     The name lookup is one row per distinct campaign name; joining it to the
     impressions is a left join, so unknown names keep their line with a NULL
     campaign_id.
     """
-    return raw_events.join(campaign_by_name(raw_campaigns), "campaign_name", "left").select(
+    return raw_events.join(names.select("campaign_name", "campaign_id"), "campaign_name", "left").select(
         "line_no",
         "event_id",
         "campaign_id",
@@ -234,7 +241,7 @@ def _encode_events(raw_events: DataFrame, raw_campaigns: DataFrame) -> DataFrame
 
 def normalize_events(raw_events: DataFrame, raw_campaigns: DataFrame) -> DataFrame:
     """One row per distinct impression line, typed and coded; no line is dropped."""
-    return distinct_lines(_encode_events(raw_events, raw_campaigns))
+    return distinct_lines(_encode_events(raw_events, campaign_by_name(raw_campaigns)))
 
 
 def _with_user_check(events: DataFrame, user_ids: DataFrame) -> DataFrame:
@@ -279,7 +286,7 @@ def dedupe_first(raw_events: DataFrame, raw_users: DataFrame) -> DataFrame:
     return valid.groupBy("event_id").agg(F.min("line_no").alias("line_no"))
 
 
-def classify_events(raw_events: DataFrame, raw_campaigns: DataFrame, user_ids: DataFrame) -> DataFrame:
+def classify_events(raw_events: DataFrame, names: DataFrame, user_ids: DataFrame) -> DataFrame:
     """Every distinct impression line, coded, with ``reason`` telling its fate.
 
     ``reason`` is NULL for the line that wins its event_id: the first line,
@@ -294,7 +301,7 @@ def classify_events(raw_events: DataFrame, raw_campaigns: DataFrame, user_ids: D
     and a store can write accepted rows and rejects from one materialised
     result instead of computing the pipeline twice.
     """
-    checked = _with_user_check(_encode_events(raw_events, raw_campaigns), user_ids)
+    checked = _with_user_check(_encode_events(raw_events, names), user_ids)
     invalid = F.when(F.col("ts").isNull(), F.lit("no_time")).when(F.col("_orphan"), F.lit("orphan_user"))
     checked = checked.withColumn("_invalid", invalid).withColumn("_valid", F.col("_invalid").isNull())
     w = Window.partitionBy("event_id", "_valid").orderBy("line_no")
@@ -314,7 +321,7 @@ def load_events(
     ``user_ids`` holds the loaded user ids. See ``classify_events`` for the
     rules.
     """
-    classified = classify_events(raw_events, raw_campaigns, user_ids)
+    classified = classify_events(raw_events, campaign_by_name(raw_campaigns), user_ids)
     events = classified.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
     bad = classified.where(F.col("reason").isNotNull()).select("line_no", "reason")
     return events, bad
@@ -419,30 +426,53 @@ def read_ad_files(spark: SparkSession, folder: str) -> RawAds:
     return RawAds(*(read_numbered_lines(spark, f"{folder}/{name}", name) for name in ("ad_campaigns", "ad_users", "ad_events")))
 
 
-def winning_lines(raw: RawAds) -> DataFrame:
-    """(table, key, line_no): the line that each loaded campaign, user and event comes from."""
-
-    def rows(table: str, lines: DataFrame, key: str) -> DataFrame:
-        return lines.groupBy(F.lit(table).alias("table"), F.col(key).cast("string").alias("key")).agg(
-            F.min("line_no").alias("line_no")
-        )
+def settle_keys(lines: DataFrame, key: str, known: DataFrame | None, delivery: int) -> DataFrame:
+    """Settle which lines of a delivery a keyed table takes in; ``_new`` marks those to store.
 
+    ``lines`` are distinct, with a ``reason`` where they are rejected or come
+    after another valid line of their key. ``known`` holds the stored keys with
+    the delivery and line_no they come from: all other lines of such a key are
+    a ``duplicate_key``, and its own line is none.
+    """
+    if known is None:
+        return lines.withColumn("_new", F.col("reason").isNull())
+    origin = F.struct("delivery", "line_no").alias("_origin")
+    settled = lines.join(known.select(key, origin), key, "left")
+    same = (F.col("_origin.delivery") == delivery) & (F.col("_origin.line_no") == F.col("line_no"))
+    taken = F.col("_origin").isNotNull() & F.coalesce(F.col("reason") == "duplicate_key", F.lit(True))
     return (
-        rows("campaigns", raw.campaigns, "campaign_id")
-        .unionByName(rows("users", raw.users, "user_id"))
-        .unionByName(rows("events", dedupe_first(raw.events, raw.users), "event_id"))
+        settled.withColumn("_new", F.col("_origin").isNull() & F.col("reason").isNull())
+        .withColumn("reason", F.when(taken, F.when(~same, F.lit("duplicate_key"))).otherwise(F.col("reason")))
+        .drop("_origin")
     )
 
 
+def mark_later_lines(lines: DataFrame, key: str) -> DataFrame:
+    """Add ``reason``: ``duplicate_key`` for all lines of a key but the first."""
+    first = F.min("line_no").over(Window.partitionBy(key))
+    return lines.withColumn("reason", F.when(F.col("line_no") > first, F.lit("duplicate_key")))
+
+
 class AdStore:
     """Keyed Parquet tables of loaded ad data under one folder.
 
-    Every load is insert-if-absent: a key already stored keeps its row, so
-    loading the same lines twice changes nothing and later deliveries only
-    add new keys. Parents load before children.
+    Files come in deliveries, each with lines numbered from 1. A key belongs
+    to the first line that brings it, and every stored row remembers that line,
+    so loading a delivery again changes nothing, whether the first attempt was
+    finished or not. Every other line leaves a reject, and ``loads`` tells for
+    each delivery what became of its lines. Parents load before children.
+
+    Events are stored by the date of ``ts``.
     """
 
-    TABLES = ("campaigns", "advertisers", "targeting", "users", "user_interests", "events")
+    TABLES = {
+        "campaigns": CAMPAIGN_COLUMNS,
+        "advertisers": ["advertiser_id", "advertiser_name"],
+        "targeting": TARGETING_COLUMNS,
+        "users": USER_COLUMNS,
+        "user_interests": ["user_id", "interest_id"],
+        "events": EVENT_COLUMNS,
+    }
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -451,58 +481,95 @@ class AdStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def read(self, table: str) -> DataFrame:
+    def stored_lines(self, table: str) -> DataFrame:
+        """A table with the delivery and line of each row."""
         return read_table(self.spark, self.path(table))
 
-    def _append_rejects(self, bad: DataFrame, source: str) -> None:
-        rows = bad.withColumn("source", F.lit(source))
-        insert_if_absent(self.spark, rows, self.path("rejects"), ["source", "line_no", "reason"])
-
-    def load_campaigns(self, raw_campaigns: DataFrame) -> None:
-        path = self.path("advertisers")
-        # The stored table is about to grow, so its state before this delivery is checkpointed.
-        stored = self.read("advertisers").checkpoint() if table_exists(self.spark, path) else None
-        campaigns, advertisers, targeting, bad = load_campaigns(raw_campaigns, stored)
+    def read(self, table: str) -> DataFrame:
+        rows = self.stored_lines(table)
+        return rows.select(*self.TABLES[table]) if table in self.TABLES else rows
+
+    def events_on(self, dates: Sequence[dt.date]) -> DataFrame:
+        """The events of some dates; only these dates' files are read."""
+        return self.stored_lines("events").where(F.col("date").isin(*dates)).select(*EVENT_COLUMNS)
+
+    def events_between(self, first: dt.date, last: dt.date) -> DataFrame:
+        """The events from ``first`` to ``last``, both included; only these dates' files are read."""
+        return self.stored_lines("events").where(F.col("date").between(first, last)).select(*EVENT_COLUMNS)
+
+    def _known(self, table: str) -> DataFrame | None:
+        return self.stored_lines(table) if table_exists(self.spark, self.path(table)) else None
+
+    def _take_in(self, table: str, key: str, lines: DataFrame, source: str, delivery: int, bad: DataFrame | None = None) -> DataFrame:
+        """Store the lines that win their key, then log the rest; returns the new rows."""
+        settled = stored(settle_keys(lines, key, self._known(table), delivery), f"{source}-lines")
+        columns = [*self.TABLES[table], F.lit(delivery).alias("delivery"), "line_no"]
+        new = settled.where("_new").select(*columns)
+        if table == "events":
+            new = new.withColumn("date", F.to_date("ts"))
+            rows, by = by_partition_value(new, "date", ["event_id"]), "date"
+        else:
+            rows, by = new, None
+        VersionedTable(self.spark, self.path(table)).write(rows, by, keep="all")
+        fates = settled.select("line_no", "reason", F.lit(1).alias("line"))
+        self._log(source, delivery, fates if bad is None else fates.unionByName(bad, allowMissingColumns=True))
+        return new
+
+    def _log(self, source: str, delivery: int, fates: DataFrame) -> None:
+        """Keep rejected lines and the delivery's counts; ``line`` is null for faults besides a line's fate."""
+        origin = [F.lit(source).alias("source"), F.lit(delivery).alias("delivery")]
+        rejected = fates.where("reason is not null").select(*origin, "line_no", "reason")
+        insert_if_absent(self.spark, rejected, self.path("rejects"), rejected.columns)
+        entry = fates.agg(
+            F.count("line").alias("lines"),
+            F.count_if(F.col("reason").isNull()).alias("stored"),
+            *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS),
+        )
+        entry = entry.where("lines > 0").select(*origin, *entry.columns)
+        upsert_by_key(self.spark, entry, self.path("loads"), ["source", "delivery"])
+
+    def load_campaigns(self, raw_campaigns: DataFrame, delivery: int = 1) -> None:
+        known = self._known("advertisers")
+        advertisers = advertiser_dimension(raw_campaigns)
+        if known is not None:
+            advertisers = keep_stored_ids(advertisers, known)
         insert_if_absent(self.spark, advertisers, self.path("advertisers"), ["advertiser_id"])
-        insert_if_absent(self.spark, campaigns, self.path("campaigns"), ["campaign_id"])
-        insert_if_absent(self.spark, targeting, self.path("targeting"), ["campaign_id"])
-        self._append_rejects(bad, "ad_campaigns")
-
-    def load_users(self, raw_users: DataFrame) -> None:
-        users, interests, bad = load_users(raw_users)
-        insert_if_absent(self.spark, users, self.path("users"), ["user_id"])
+        parsed, bad = parse_targeting(raw_campaigns)
+        targeting, _ = first_per_key(parsed, ["campaign_id"])
+        insert_if_absent(self.spark, targeting.select(*TARGETING_COLUMNS), self.path("targeting"), ["campaign_id"])
+        self._name_campaigns(raw_campaigns, delivery)
+        lines = normalize_campaigns(raw_campaigns, self.read("advertisers"))
+        self._take_in("campaigns", "campaign_id", mark_later_lines(lines, "campaign_id"), "ad_campaigns", delivery, bad)
+
+    def _name_campaigns(self, raw_campaigns: DataFrame, delivery: int) -> None:
+        """Keep each name's campaign: that of the last line with the name, over all deliveries."""
+        names = campaign_by_name(raw_campaigns, F.struct(F.lit(delivery).alias("delivery"), "line_no"))
+        if (known := self._known("campaign_names")) is not None:
+            names = names.unionByName(known).groupBy("campaign_name").agg(
+                F.max_by("campaign_id", "named_at").alias("campaign_id"), F.max("named_at").alias("named_at")
+            )
+        write_table(names, self.path("campaign_names"))
+
+    def load_users(self, raw_users: DataFrame, delivery: int = 1) -> None:
+        interests = user_interests(raw_users)
         insert_if_absent(self.spark, interests, self.path("user_interests"), ["user_id", "interest_id"])
-        self._append_rejects(bad, "ad_users")
+        self._take_in("users", "user_id", mark_later_lines(normalize_users(raw_users), "user_id"), "ad_users", delivery)
 
-    def load_events(self, raw_events: DataFrame, raw_campaigns: DataFrame) -> DataFrame:
-        """Insert the winning lines of ``raw_events`` whose event_id is not stored yet.
+    def load_events(self, raw_events: DataFrame, delivery: int = 1) -> DataFrame:
+        """Store the winning lines of event ids that are not stored yet.
 
-        The lines are classified once, marked new or already stored, and
-        written to a staging folder; the new events and the rejects are both
-        taken from there. Returns the rows that were new, so callers can see
-        which dates a delivery touched.
+        Returns the rows that were new, so callers can see which dates a
+        delivery touched.
         """
-        if not table_exists(self.spark, self.path("users")):
+        if self._known("users") is None:
             raise RuntimeError("load users before events")
-        classified = classify_events(raw_events, raw_campaigns, self.read("users"))
-        path = self.path("events")
-        if table_exists(self.spark, path):
-            stored = self.read("events").select("event_id").withColumn("_stored", F.lit(True))
-            classified = classified.join(stored, "event_id", "left")
-        else:
-            classified = classified.withColumn("_stored", F.lit(None).cast("boolean"))
-        staged_path = f"{self.root}/_staged/events-{uuid.uuid4().hex[:12]}"
-        classified.write.mode("overwrite").parquet(staged_path)
-        staged = read_table(self.spark, staged_path)
-        new_rows = staged.where(F.col("reason").isNull() & F.col("_stored").isNull()).select(*EVENT_COLUMNS)
-        new_rows.write.mode("append").parquet(path)
-        self._append_rejects(staged.where(F.col("reason").isNotNull()).select("line_no", "reason"), "ad_events")
-        return new_rows
-
-    def load_all(self, raw: RawAds) -> None:
-        self.load_campaigns(raw.campaigns)
-        self.load_users(raw.users)
-        self.load_events(raw.events, raw.campaigns)
+        lines = classify_events(raw_events, self.read("campaign_names"), self.read("users"))
+        return self._take_in("events", "event_id", lines, "ad_events", delivery)
+
+    def load_all(self, raw: RawAds, delivery: int = 1) -> None:
+        self.load_campaigns(raw.campaigns, delivery)
+        self.load_users(raw.users, delivery)
+        self.load_events(raw.events, delivery)
 
     def ads(self) -> Ads:
         return Ads(*(self.read(t) for t in self.TABLES))
@@ -510,10 +577,21 @@ class AdStore:
     def rejects(self) -> DataFrame:
         return self.read("rejects")
 
+    def loads(self) -> DataFrame:
+        """(source, delivery, lines, stored, duplicate_key, no_time, orphan_user, bad_targeting) per delivery."""
+        return self.read("loads")
+
 
 def load_ad_files(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Load the CSV deliveries in ``folder`` into an ``AdStore`` at ``root``; return each loaded key's line."""
-    raw = read_ad_files(spark, folder)
+    """Load the CSV deliveries in ``folder`` into an ``AdStore`` at ``root``.
+
+    Returns (table, key, line_no): the line that each stored campaign, user
+    and event comes from.
+    """
     store = AdStore(spark, root)
-    store.load_all(raw)
-    return winning_lines(raw)
+    store.load_all(read_ad_files(spark, folder))
+
+    def rows(table: str, key: str) -> DataFrame:
+        return store.stored_lines(table).select(F.lit(table).alias("table"), F.col(key).cast("string").alias("key"), "line_no")
+
+    return rows("campaigns", "campaign_id").unionByName(rows("users", "user_id")).unionByName(rows("events", "event_id"))

@@ -26,6 +26,7 @@ of those dates, and leaves every other date's files alone.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -241,7 +242,6 @@ class RollupStore:
             ["event_id"],
             cluster_by=["user_id"],
             sort_by=[F.col("user_id"), F.desc("ts"), F.col("event_id")],
-            staging_dir=f"{self.root}/_staging/user_timeline",
         )
 
     def build(self, ads: Ads) -> DataFrame:
@@ -264,28 +264,21 @@ class RollupStore:
         return out
 
 
-def touched_dates(new_events: DataFrame) -> DataFrame:
-    """Distinct impression dates of newly stored events."""
-    return new_events.select(impression_date().alias("date")).distinct()
+def touched_dates(new_events: DataFrame) -> list[dt.date]:
+    """The impression dates of newly stored events; a calendar's worth at most."""
+    return [row["date"] for row in new_events.select(impression_date().alias("date")).distinct().collect()]
 
 
-def refresh_daily_spend(store: RollupStore, ads: Ads, new_events: DataFrame) -> None:
+def refresh_daily_spend(store: RollupStore, tables: AdStore, new_events: DataFrame) -> None:
     """Recompute and replace ``daily_advertiser_spend`` for the dates ``new_events`` touch.
 
     Every stored impression of a touched date is re-aggregated, so late rows
     reopen their own past dates and costs are replaced, never added to.
     Dates without new events keep their files.
     """
-    dates = touched_dates(new_events)
-    affected = Ads(
-        ads.campaigns,
-        ads.advertisers,
-        ads.targeting,
-        ads.users,
-        ads.user_interests,
-        ads.events.join(dates, impression_date() == dates["date"], "left_semi"),
-    )
-    store.write_daily("daily_advertiser_spend", daily_advertiser_spend(affected))
+    if dates := touched_dates(new_events):
+        affected = dataclasses.replace(tables.ads(), events=tables.events_on(dates))
+        store.write_daily("daily_advertiser_spend", daily_advertiser_spend(affected))
 
 
 def split_by_line_order(raw_events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -317,6 +310,5 @@ def upsert_daily_rollups(spark: SparkSession, raw: RawAds, root: str) -> DataFra
     ad_store.load_users(raw.users)
     batch1, batch2 = split_by_line_order(raw.events)
     for batch in (batch1, batch2):
-        fresh = ad_store.load_events(batch, raw.campaigns)
-        refresh_daily_spend(rollup_store, ad_store.ads(), fresh)
+        refresh_daily_spend(rollup_store, ad_store, ad_store.load_events(batch))
     return rollup_store.read("daily_advertiser_spend").select("date", "advertiser_name", "cost")

@@ -63,9 +63,9 @@ def reload_ad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     store.load_campaigns(raw.campaigns)
     store.load_users(raw.users)
     cutoff = F.lit(ad_ingest.RELOAD_CUTOFF).cast("timestamp_ntz")
-    store.load_events(raw.events.where(F.col("ts") < cutoff), raw.campaigns)
-    store.load_events(raw.events, raw.campaigns)
-    store.load_events(raw.events, raw.campaigns)
+    store.load_events(raw.events.where(F.col("ts") < cutoff))
+    store.load_events(raw.events)
+    store.load_events(raw.events)
     return store.read("events")
 
 

@@ -1,41 +1,33 @@
 """Keyed tables on Parquet: overwrite, insert-if-absent and upsert.
 
-A keyed table holds at most one row per key. Three write modes cover the
-loads:
+A keyed table holds at most one row per key. The write modes cover the loads:
 
 * ``write_table`` replaces the whole table;
 * ``insert_if_absent`` appends only rows whose key is not stored yet, so a
   repeated load adds nothing and a stored row never changes;
 * ``upsert_by_key`` replaces stored rows that share a key with new rows and
-  adds the rest. With a partition column only the touched partitions are
-  rewritten (dynamic partition overwrite); all other files stay untouched.
+  adds the rest, ``replace_partitions`` replaces whole partition values.
 
-Upserts stage the merged partitions in a side folder before overwriting, since
-Spark cannot overwrite files it is still reading. One writer per table is
-assumed.
+Every write publishes a new version of the table in one step (see
+``versions``), so a job that stops half-way leaves the old one whole.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from tidemark.sources.versions import VersionedTable
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """True when a version of a table has been published at ``path``."""
+    return VersionedTable(spark, path).exists()
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return VersionedTable(spark, path).read()
 
 
 def by_partition_value(df: DataFrame, column: str, spread: Sequence[str] = ()) -> DataFrame:
@@ -57,15 +49,10 @@ def by_partition_value(df: DataFrame, column: str, spread: Sequence[str] = ()) -
     return df.repartition(tasks, column)
 
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    sort_by: Sequence = (),
-    cluster_by: Sequence[str] = (),
-    spread: Sequence[str] = (),
-) -> None:
-    """Replace the table at ``path``.
+def arranged(
+    df: DataFrame, partition_by: str | None = None, sort_by: Sequence = (), cluster_by: Sequence[str] = (), spread: Sequence[str] = ()
+) -> DataFrame:
+    """Distribute and sort rows for a write.
 
     ``cluster_by`` range-partitions rows on the sort order (``sort_by``, or
     the cluster keys alone), so each file holds a contiguous key range:
@@ -75,51 +62,49 @@ def write_table(
     ``spread`` lets a large partition value be written by several tasks
     (see ``by_partition_value``).
     """
-    out = df
-    if len(partition_by) == 1:
-        out = by_partition_value(out, partition_by[0], spread)
-    elif partition_by:
-        out = out.repartition(*partition_by)
+    if partition_by:
+        df = by_partition_value(df, partition_by, spread)
     elif cluster_by:
         tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(tasks, *(sort_by or cluster_by))
-    if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df = df.repartitionByRange(tasks, *(sort_by or cluster_by))
+    return df.sortWithinPartitions(*sort_by) if sort_by else df
 
 
-def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+def write_table(
+    df: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    sort_by: Sequence = (),
+    cluster_by: Sequence[str] = (),
+    spread: Sequence[str] = (),
+) -> None:
+    """Replace the table at ``path``, its rows distributed and sorted by ``arranged``."""
+    VersionedTable(df.sparkSession, path).write(arranged(df, partition_by, sort_by, cluster_by, spread), partition_by)
+
+
+def insert_if_absent(
+    spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str], partition_by: str | None = None
+) -> None:
     """Append the rows of ``rows`` whose key is not yet in the table at ``path``.
 
     ``rows`` must already hold one row per key. The anti join reads only the
     key columns of the stored table.
     """
-    if not table_exists(spark, path):
-        rows.write.mode("overwrite").parquet(path)
-        return
-    stored_keys = spark.read.parquet(path).select(*keys)
-    fresh = rows.join(stored_keys, list(keys), "left_anti")
-    fresh.write.mode("append").parquet(path)
+    table = VersionedTable(spark, path)
+    if table.exists():
+        rows = rows.join(table.read().select(*keys), list(keys), "left_anti")
+    table.write(arranged(rows, partition_by), partition_by, keep="all")
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str, spread: Sequence[str] = ()) -> None:
-    """Write ``rows`` partitioned by ``partition_by``, replacing only the partitions present in ``rows``.
+def replace_partitions(rows: DataFrame, path: str, partition_by: str, spread: Sequence[str] = (), batch: str | None = None) -> None:
+    """Write ``rows`` partitioned by ``partition_by``, replacing only the partition values present in ``rows``.
 
-    Uses dynamic partition overwrite: a partition value that ``rows`` holds
-    is rewritten whole, every other partition keeps its files. Rows are
-    distributed by ``by_partition_value`` first, so a partition is written
-    as one file unless it is large enough to be spread over several tasks.
+    Every other value keeps its files. Rows are distributed by
+    ``by_partition_value`` first, so a value is written as one file unless it
+    is large enough to be spread over several tasks.
     """
-    (
-        by_partition_value(rows, partition_by, spread)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    table = VersionedTable(rows.sparkSession, path)
+    table.write(by_partition_value(rows, partition_by, spread), partition_by, keep="other", batch=batch)
 
 
 def upsert_by_key(
@@ -128,7 +113,6 @@ def upsert_by_key(
     path: str,
     keys: Sequence[str],
     partition_by: str | None = None,
-    staging_dir: str | None = None,
     cluster_by: Sequence[str] = (),
     sort_by: Sequence = (),
 ) -> None:
@@ -138,34 +122,12 @@ def upsert_by_key(
     With ``partition_by`` (which must be part of ``keys``) only partitions
     that ``rows`` touches are rewritten.
     """
-    if not table_exists(spark, path):
-        write_table(
-            rows,
-            path,
-            partition_by=[partition_by] if partition_by else (),
-            sort_by=sort_by,
-            cluster_by=cluster_by,
-            spread=[k for k in keys if k != partition_by],
-        )
-        return
-    stored = spark.read.parquet(path)
-    columns = rows.columns
-    if partition_by:
-        touched = rows.select(partition_by).distinct()
-        stored = stored.join(touched, partition_by, "left_semi")
-    kept = stored.join(rows.select(*keys), list(keys), "left_anti").select(*columns)
-    merged = kept.unionByName(rows.select(*columns))
-    stage = f"{staging_dir or path.rstrip('/') + '_staging'}_{uuid.uuid4().hex[:12]}"
-    if partition_by:
-        spread = [k for k in keys if k != partition_by]
-        by_partition_value(merged, partition_by, spread).write.mode("overwrite").partitionBy(partition_by).parquet(stage)
-        (
-            by_partition_value(spark.read.parquet(stage).select(*columns), partition_by, spread)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by)
-            .parquet(path)
-        )
-    else:
-        merged.write.mode("overwrite").parquet(stage)
-        write_table(spark.read.parquet(stage), path, sort_by=sort_by, cluster_by=cluster_by)
+    table = VersionedTable(spark, path)
+    if table.exists():
+        old = table.read()
+        if partition_by:
+            old = old.join(rows.select(partition_by).distinct(), partition_by, "left_semi")
+        kept = old.join(rows.select(*keys), list(keys), "left_anti")
+        rows = kept.select(*rows.columns).unionByName(rows)
+    spread = [key for key in keys if key != partition_by]
+    table.write(arranged(rows, partition_by, sort_by, cluster_by, spread), partition_by, keep="other" if partition_by else "none")
