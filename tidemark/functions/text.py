@@ -27,6 +27,10 @@ _MESSAGE_TIME_RE = (
     r"^(" + "|".join(WEEKDAY_ABBREVIATIONS) + r") (" + "|".join(MONTH_ABBREVIATIONS) + r") "
     r"([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}\.[0-9]{6}) ([0-9]{4})\z"
 )
+_TWEET_TIME_RE = (
+    r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ([A-Z][a-z]{2}) ([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) "
+    r"([+-][0-9]{2})([0-5][0-9]) ([0-9]{4})$"
+)
 
 _TARGETING_AGE_RE = r"^Age ([0-9]+)-([0-9]+)$"
 
@@ -85,6 +89,28 @@ def parse_message_time(c: Column | str) -> Column:
     return F.when(s.rlike(_MESSAGE_TIME_RE) & (seconds < 60), stamp)
 
 
+def parse_tweet_time(c: Column | str) -> Column:
+    """Read 'EEE MMM dd HH:mm:ss Z yyyy' as a TIMESTAMP_NTZ in UTC; NULL for anything else.
+
+    The zone is an offset such as +0000. The weekday must be an English
+    abbreviation but is not checked against the date.
+    """
+    s = _col(c)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(s, _TWEET_TIME_RE, i).try_cast("int")
+
+    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.regexp_extract(s, _TWEET_TIME_RE, 2))
+    local = F.try_make_timestamp_ntz(
+        part(9), month_no.cast("int"), part(3), part(4), part(5), part(6).cast("decimal(8,6)")
+    )
+    # The sign stands with the hours, which may be -00.
+    west = F.regexp_extract(s, _TWEET_TIME_RE, 7).startswith("-")
+    minutes = F.abs(part(7)) * 60 + part(8)
+    utc = F.timestamp_add("MINUTE", F.when(west, minutes).otherwise(-minutes), local)
+    return F.when(s.rlike(_TWEET_TIME_RE) & (part(6) < 60), utc)
+
+
 def format_message_time(c: Column | str) -> Column:
     """Write a timestamp as 'EEE MMM dd HH:mm:ss.SSSSSS yyyy' in English."""
     return F.date_format(_col(c), MESSAGE_TIME_FORMAT)

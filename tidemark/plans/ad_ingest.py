@@ -497,11 +497,16 @@ class AdStore:
         """The events from ``first`` to ``last``, both included; only these dates' files are read."""
         return self.stored_lines("events").where(F.col("date").between(first, last)).select(*EVENT_COLUMNS)
 
+    def dates_of(self, delivery: int) -> list[dt.date]:
+        """The dates on which a delivery's events fall, a calendar's worth at most."""
+        events = self.stored_lines("events").where(F.col("delivery") == delivery)
+        return [row["date"] for row in events.select("date").distinct().collect()]
+
     def _known(self, table: str) -> DataFrame | None:
         return self.stored_lines(table) if table_exists(self.spark, self.path(table)) else None
 
-    def _take_in(self, table: str, key: str, lines: DataFrame, source: str, delivery: int, bad: DataFrame | None = None) -> DataFrame:
-        """Store the lines that win their key, then log the rest; returns the new rows."""
+    def _take_in(self, table: str, key: str, lines: DataFrame, source: str, delivery: int, bad: DataFrame | None = None) -> None:
+        """Store the lines that win their key, then log what became of all lines."""
         settled = stored(settle_keys(lines, key, self._known(table), delivery), f"{source}-lines")
         columns = [*self.TABLES[table], F.lit(delivery).alias("delivery"), "line_no"]
         new = settled.where("_new").select(*columns)
@@ -513,7 +518,6 @@ class AdStore:
         VersionedTable(self.spark, self.path(table)).write(rows, by, keep="all")
         fates = settled.select("line_no", "reason", F.lit(1).alias("line"))
         self._log(source, delivery, fates if bad is None else fates.unionByName(bad, allowMissingColumns=True))
-        return new
 
     def _log(self, source: str, delivery: int, fates: DataFrame) -> None:
         """Keep rejected lines and the delivery's counts; ``line`` is null for faults besides a line's fate."""
@@ -555,16 +559,12 @@ class AdStore:
         insert_if_absent(self.spark, interests, self.path("user_interests"), ["user_id", "interest_id"])
         self._take_in("users", "user_id", mark_later_lines(normalize_users(raw_users), "user_id"), "ad_users", delivery)
 
-    def load_events(self, raw_events: DataFrame, delivery: int = 1) -> DataFrame:
-        """Store the winning lines of event ids that are not stored yet.
-
-        Returns the rows that were new, so callers can see which dates a
-        delivery touched.
-        """
+    def load_events(self, raw_events: DataFrame, delivery: int = 1) -> None:
+        """Store the winning lines of event ids that are not stored yet."""
         if self._known("users") is None:
             raise RuntimeError("load users before events")
         lines = classify_events(raw_events, self.read("campaign_names"), self.read("users"))
-        return self._take_in("events", "event_id", lines, "ad_events", delivery)
+        self._take_in("events", "event_id", lines, "ad_events", delivery)
 
     def load_all(self, raw: RawAds, delivery: int = 1) -> None:
         self.load_campaigns(raw.campaigns, delivery)

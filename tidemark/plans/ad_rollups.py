@@ -264,19 +264,14 @@ class RollupStore:
         return out
 
 
-def touched_dates(new_events: DataFrame) -> list[dt.date]:
-    """The impression dates of newly stored events; a calendar's worth at most."""
-    return [row["date"] for row in new_events.select(impression_date().alias("date")).distinct().collect()]
+def refresh_daily_spend(store: RollupStore, tables: AdStore, delivery: int) -> None:
+    """Recompute and replace ``daily_advertiser_spend`` for the dates that a delivery's events fall on.
 
-
-def refresh_daily_spend(store: RollupStore, tables: AdStore, new_events: DataFrame) -> None:
-    """Recompute and replace ``daily_advertiser_spend`` for the dates ``new_events`` touch.
-
-    Every stored impression of a touched date is re-aggregated, so late rows
-    reopen their own past dates and costs are replaced, never added to.
-    Dates without new events keep their files.
+    Every stored impression of a touched date is aggregated again, so late
+    rows reopen their own past dates and costs are replaced, never added to.
+    Other dates keep their files, and their events are not read.
     """
-    if dates := touched_dates(new_events):
+    if dates := tables.dates_of(delivery):
         affected = dataclasses.replace(tables.ads(), events=tables.events_on(dates))
         store.write_daily("daily_advertiser_spend", daily_advertiser_spend(affected))
 
@@ -309,6 +304,7 @@ def upsert_daily_rollups(spark: SparkSession, raw: RawAds, root: str) -> DataFra
     ad_store.load_campaigns(raw.campaigns)
     ad_store.load_users(raw.users)
     batch1, batch2 = split_by_line_order(raw.events)
-    for batch in (batch1, batch2):
-        refresh_daily_spend(rollup_store, ad_store, ad_store.load_events(batch))
+    for delivery, batch in enumerate((batch1, batch2), 1):
+        ad_store.load_events(batch, delivery)
+        refresh_daily_spend(rollup_store, ad_store, delivery)
     return rollup_store.read("daily_advertiser_spend").select("date", "advertiser_name", "cost")

@@ -16,13 +16,28 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import ad_ingest, ad_reports, ad_rollups, messages, reviews, user_documents
+from tidemark.plans import (
+    ad_ingest,
+    ad_reports,
+    ad_rollups,
+    erasure,
+    messages,
+    reviews,
+    serving,
+    statements,
+    support,
+    user_documents,
+)
 from tidemark.session import job_dir
 from tidemark.sources.csv_files import write_ordered_csv
 from tidemark.sources.raw import read_raw, table_path
 from tidemark.streaming import archive
 
 
+#: Users who asked to be forgotten, in the erasure job.
+ERASED_USERS = (1, 2, 3)
+
+
 def _ads(spark: SparkSession, data_dir: str, events: Column | None = None) -> ad_ingest.Ads:
     """The loaded ad tables; ``events`` is a condition that the wanted impressions meet."""
     return ad_ingest.loaded_ads(spark, data_dir, events)
@@ -257,6 +272,42 @@ def upsert_daily_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad_rollups.upsert_daily_rollups(spark, raw, job_dir(spark, "upsert_daily_rollups"))
 
 
+def monthly_ad_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the events in two deliveries, each followed by the statements of its months; return the statements."""
+    root = job_dir(spark, "monthly_ad_statements")
+    raw = ad_ingest.read_raw_ads(spark, data_dir)
+    tables = ad_ingest.AdStore(spark, f"{root}/tables")
+    tables.load_campaigns(raw.campaigns)
+    tables.load_users(raw.users)
+    store = statements.StatementStore(tables, root)
+    for delivery, events in enumerate(ad_rollups.split_by_line_order(raw.events), 1):
+        store.add_delivery(events, delivery)
+    return store.read()
+
+
+def serve_stored_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rollup and review tables, then answer every leaderboard and lookup from them alone."""
+    root = job_dir(spark, "serve_stored_lookups")
+    rollups = ad_rollups.RollupStore(spark, f"{root}/rollups")
+    rollups.build(_stored_ads(spark, data_dir, root))
+    raw = _raw(spark, data_dir, "reviews")
+    reviews.review_keyed_load(spark, raw, f"{root}/reviews")
+    reviews.review_document_load(spark, raw, f"{root}/reviews")
+    return serving.ranked_answers(serving.stored_answers(rollups, f"{root}/reviews"))
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ad tables, documents and rollups, then erase three users; return what went from each table."""
+    root = job_dir(spark, "erase_users")
+    tables = ad_ingest.AdStore(spark, f"{root}/tables")
+    ads = _stored_ads(spark, data_dir, root)
+    documents = user_documents.DocumentStore(spark, f"{root}/documents")
+    documents.migrate(user_documents.user_profiles(ads), user_documents.enriched_events(ads))
+    rollups = ad_rollups.RollupStore(spark, f"{root}/rollups")
+    rollups.build(ads)
+    return erasure.erase_users(tables, documents, rollups, ERASED_USERS)
+
+
 # ---------------------------------------------------------------- user documents
 
 
@@ -455,3 +506,8 @@ def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming consumer; return the records it could not archive, with position and status."""
     paths = archive.run_archive(spark, _received_topic(data_dir), job_dir(spark, "archive_rejects"))
     return archive.read_rejects(spark, paths).select("topic_partition", "topic_offset", "status")
+
+
+def support_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support conversations rebuilt from reply links, and how soon support first answers."""
+    return support.support_conversations(_raw(spark, data_dir, "tweets"))

@@ -16,8 +16,9 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,8 +65,12 @@ class VersionedTable:
         schema = StructType.fromJson(version["schema"])
         if not version["folders"]:
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(StructType(list(schema)).add(WRITE, "string")).option("basePath", self.path)
-        return rows.parquet(*(f"{self.path}/{folder}" for folder in version["folders"])).select(*schema.names)
+        return self._scan(version, version["folders"]).select(*schema.names)
+
+    def _scan(self, version: dict, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(version["schema"]).add(WRITE, "string")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def write(self, rows: DataFrame, by: str | None = None, keep: str = "none", batch: str | None = None) -> None:
         """Add ``rows``, as they are distributed and sorted, and publish the new version.
@@ -117,6 +122,26 @@ class VersionedTable:
         if not self._files.rename(aside, final):
             raise RuntimeError(f"another job has written {final}")
 
+    def delete(self, condition: Column, by: str | None = None) -> None:
+        """Publish a version without the rows that meet ``condition``; folders without such rows stay in use.
+
+        Rows for which the condition is null stay.
+        """
+        version = self._latest()
+        if version is None or not version["folders"]:
+            return
+        matches = F.coalesce(condition, F.lit(False))
+        folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
+        found = self._scan(version, version["folders"]).where(matches).select(folder.alias("folder")).distinct().collect()
+        holding = [unquote(row["folder"]) for row in found]
+        touched = [f for f in version["folders"] if any(path.endswith(f"/{unquote(f)}") for path in holding)]
+        if touched:
+            left = self._scan(version, touched).where(~matches).select(*StructType.fromJson(version["schema"]).names)
+            name = uuid.uuid4().hex[:12]
+            self._write_folders(left, by, name)
+            folders = [f for f in version["folders"] if f not in touched]
+            self._publish({**version, "number": version["number"] + 1, "folders": folders + self._folders_of(name, by)})
+
     def superseded(self) -> list[str]:
         """Folders below the table that its newest version doesn't use."""
         used = set((self._latest() or {"folders": []})["folders"])
