@@ -30,9 +30,9 @@ from tidemark.session import stored
 FREQUENT = (1 << 16) - 1
 CLASSES = 64
 ROUNDS = 4
-#: Tokens counted at once, and frequent words in one block of counts.
-TOKENS = 1 << 22
-BLOCK = 1 << 10
+#: Tokens counted at once, and the blocks in which counts of frequent words are added up.
+TOKENS = 1 << 21
+BLOCKS = 64
 #: Added to each count of two classes in a row when words choose a class.
 EXCHANGE_PRIOR = 0.5
 #: Weight of a class's overall share against its share after another class, in tokens.
@@ -142,14 +142,16 @@ def last_known(classes: np.ndarray) -> np.ndarray:
 def neighbour_counts(numbered: DataFrame, classes: np.ndarray) -> np.ndarray:
     """How often each class stands before and after each frequent word: an array (word, side, class).
 
-    Tasks count and add up in blocks of words, so only the sums reach the driver.
+    Tasks count and add up in blocks of words, so only the sums reach the
+    driver. Common words are dealt out evenly over the blocks.
     """
     sent = numbered.sparkSession.sparkContext.broadcast(classes)
-    cells = BLOCK * 2 * CLASSES
+    size = -(-len(classes) // BLOCKS)
+    cells = size * 2 * CLASSES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = sent.value
-        total = np.zeros(-(-len(classes) // BLOCK) * cells, np.int64)
+        total = np.zeros(BLOCKS * cells, np.int64)
         for numbers in _numbers(batches):
             found = classes[numbers]
             cell = numbers.astype(np.int64) * (2 * CLASSES)
@@ -158,8 +160,8 @@ def neighbour_counts(numbered: DataFrame, classes: np.ndarray) -> np.ndarray:
             inner = np.flatnonzero(numbers > 1)  # nothing follows an end
             after = last_known(found[::-1])[::-1]
             total += np.bincount((cell + CLASSES + after)[inner], minlength=len(total))
-        for block in range(len(total) // cells):
-            part = total[block * cells : (block + 1) * cells]
+        for block in range(BLOCKS):
+            part = total.reshape(size, BLOCKS, -1)[:, block].ravel()
             if len(at := np.flatnonzero(part)):
                 yield pa.record_batch(
                     [pa.array([block]), pa.array([at.astype(np.int32).tobytes()]), pa.array([part[at].tobytes()])],
@@ -176,9 +178,9 @@ def neighbour_counts(numbered: DataFrame, classes: np.ndarray) -> np.ndarray:
             yield pa.record_batch([pa.array([block]), pa.array([total.astype(np.float32).tobytes()])], ["block", "counts"])
 
     parts = numbered.select("numbers").mapInArrow(count, "block bigint, cells binary, counts binary")
-    result = np.zeros((-(-len(classes) // BLOCK), cells), np.float32)
+    result = np.zeros((size, BLOCKS, 2 * CLASSES), np.float32)
     for row in parts.repartition("block").mapInArrow(add, "block bigint, counts binary").collect():
-        result[row["block"]] = np.frombuffer(row["counts"], np.float32)
+        result[:, row["block"]] = np.frombuffer(row["counts"], np.float32).reshape(size, -1)
     return result.reshape(-1, 2, CLASSES)[: len(classes)]
 
 
