@@ -51,6 +51,9 @@ RECORDS = [
     (json.dumps({"created_at": TIME}) + "] x", "bad_json"),
     (json.dumps({"created_at": TIME}) + ", {}", "bad_json"),
     ('{"created_at": "' + TIME + '", "text": "a\tb"}', "bad_json"),
+    (json.dumps({"created_at": TIME}) + "], {}", "bad_json"),
+    (json.dumps({"created_at": TIME}) + ',"end":"end"}', "bad_json"),
+    ('{"created_at": "' + TIME + '", "text": "", "a": 1, "a": {"a": 2, "a": 3}}', "ok"),
     ("[1]", "bad_json"),
     ("", "bad_json"),
     (None, "bad_json"),
@@ -75,7 +78,7 @@ def test_the_archive_tells_empty_text_from_none(spark, tmp_path):
     paths = archive.run_archive(spark, str(tmp_path / "topic"), str(tmp_path / "archive"))
     texts = [r.text for r in archive.read_archive(spark, paths).collect()]
     assert set(texts) == {"", None, 'a, "b"\n c '}
-    assert len(texts) == 3
+    assert len(texts) == 4
 
 
 def test_an_exported_file_holds_the_returned_document(spark, tmp_path):

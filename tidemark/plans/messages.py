@@ -42,6 +42,7 @@ SEND_START = dt.datetime(2024, 1, 1)
 SEND_STEP_MS = 70
 
 TOPIC_SCHEMA = "topic_partition int, topic_offset bigint, record_ts timestamp_ntz, value string"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 MESSAGE_SCHEMA = ", ".join(f"{f} string" for f in TWEET_FIELDS)
 
 
@@ -92,15 +93,15 @@ def encode_tweet_records(encoded: DataFrame, partition: int = 0) -> DataFrame:
 def is_json_object(value: Column) -> Column:
     """Whether a text is one JSON object by the letter of the standard, with nothing after it.
 
-    The lenient parser behind ``from_json`` takes single quotes, raw tabs and
-    trailing text. The strict one reads a single value and ignores the rest,
-    so the text is put in brackets: text after the object then breaks the
-    array or adds a second entry, and the last character rules out a bracket
-    of the text's own.
+    Keys may repeat. The parser ignores what follows a complete value, so the
+    text is read twice: as the one entry of an array, and as a field with
+    another field after it. Text after the object breaks one of the two.
     """
-    entries = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))), "$", "array<variant>")
-    single = F.try_variant_get(F.get(entries, F.lit(0)), "$", "map<string, variant>").isNotNull()
-    return F.coalesce((F.size(entries) == 1) & single & value.rlike(r"\}[ \t\r\n]*\z"), F.lit(False))
+    entries = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string, string>>", STRICT_JSON)
+    between = F.from_json(
+        F.concat(F.lit('{"value":'), value, F.lit(',"end":"end"}')), "value map<string, string>, end string", STRICT_JSON
+    )
+    return F.coalesce((F.size(entries) == 1) & between["value"].isNotNull() & (between["end"] == "end"), F.lit(False))
 
 
 def decode_value(value: Column) -> dict[str, Column]:
