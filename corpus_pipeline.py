@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import bpe, decontaminate, quality, simhash, suffix_dedup
+from tidemark.llm import decontaminate, quality, simhash, suffix_dedup
 from tidemark.llm.queries import token_digests
 from tidemark.session import stored
 from tidemark.sources.raw import table_path
@@ -38,7 +38,7 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with checksums of the ids and of the text they decode to."""
-    return token_digests(bpe.encode(docs))
+    return token_digests(docs)
 
 
 STAGES = [

@@ -18,7 +18,7 @@ from tidemark.llm.batches import id_bytes, list_column, map_texts
 from tidemark.llm.word_vocabulary import FILE, WordVocabulary, chunks, load_word_vocabulary, vocabulary_path
 
 #: Chunks and words whose ids a task remembers; a full cache starts anew, and a task's end frees it.
-CACHED = 250_000
+CACHED = 200_000
 
 
 def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
@@ -100,6 +100,13 @@ def encode(docs: DataFrame, folder: str | None = None) -> DataFrame:
     return map_texts(docs, work, "doc_id bigint, token_ids array<int>")
 
 
+def _texts(ids: pa.ListArray, strings: list[str]) -> pa.Array:
+    """The text of each list of ids: the vocabulary's strings with a space between them."""
+    words = list(map(strings.__getitem__, ids.flatten().to_numpy().tolist()))
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()).tolist()
+    return pa.array([" ".join(words[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
+
+
 def decode(tokens: DataFrame, folder: str | None = None) -> DataFrame:
     """Turn ``token_ids`` back into text: (doc_id, token_ids, text), one row per input row.
 
@@ -113,13 +120,24 @@ def decode(tokens: DataFrame, folder: str | None = None) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 piece = batch.slice(start, 500)
-                ids = piece.column("token_ids")
-                words = list(map(strings.__getitem__, ids.flatten().to_numpy().tolist()))
-                ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()).tolist()
-                texts = [" ".join(words[a:b]) for a, b in zip([0, *ends], ends)]
-                yield pa.record_batch(
-                    [piece.column("doc_id"), piece.column("token_ids"), pa.array(texts, pa.string())],
-                    ["doc_id", "token_ids", "text"],
-                )
+                columns = [piece.column("doc_id"), piece.column("token_ids"), _texts(piece.column("token_ids"), strings)]
+                yield pa.record_batch(columns, ["doc_id", "token_ids", "text"])
 
     return tokens.select("doc_id", "token_ids").mapInArrow(run, "doc_id bigint, token_ids array<int>, text string")
+
+
+def round_trip(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """What ``decode`` makes of ``encode``: (doc_id, token_ids, text).
+
+    Both run in one Python worker, which halves the workers' memory.
+    """
+    ready: list[Encoder] = []  # empty when a task starts
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if not ready:
+            ready.append(Encoder(load_word_vocabulary(vocabulary_path(FILE, folder))))
+        ids = list_column([ready[0].encode(text) for text in batch.column("text").to_pylist()])
+        texts = _texts(ids, ready[0].words.vocabulary.strings)
+        return pa.record_batch([batch.column("doc_id"), ids, texts], ["doc_id", "token_ids", "text"])
+
+    return map_texts(docs, work, "doc_id bigint, token_ids array<int>, text string")

@@ -46,9 +46,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
-def token_digests(tokens: DataFrame) -> DataFrame:
+def token_digests(docs: DataFrame) -> DataFrame:
     """Per document: the number of tokens and checksums of the ids and of the text they decode to."""
-    return bpe.decode(tokens).select(
+    return bpe.round_trip(docs).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -59,7 +59,7 @@ def token_digests(tokens: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the word-level vocabulary and decode it again."""
-    return token_digests(bpe.encode(_table(spark, data_dir, "documents"))).drop("token_ids")
+    return token_digests(_table(spark, data_dir, "documents")).drop("token_ids")
 
 
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
