@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rows import sorted_rows
 from tidemark import queries
-from tidemark.plans import ad_ingest, ad_reports, ad_rollups, erasure, reviews, serving, statements, support, user_documents
+from tidemark.plans import ad_ingest, ad_reports, ad_rollups, erasure, review_periods, reviews, serving, statements, support, user_documents
 from tidemark.session import job_dir
 from tidemark.sources.keyed import replace_partitions, upsert_by_key
 from tidemark.sources.raw import RAW_SCHEMAS, read_raw
@@ -195,6 +195,37 @@ def test_erased_users_are_in_no_file_in_use(spark, served):
     assert all(row["removed"] == 0 for row in erasure.erase_users(tables, documents, rollups, [1, 2, 3]).collect())
 
 
+# ---------------------------------------------------------------- long periods
+
+
+def test_long_periods_are_made_of_few_pieces():
+    rng = random.Random(1)
+    for _ in range(200):
+        start = dt.date(2010, 1, 1) + dt.timedelta(rng.randrange(1500))
+        end = start + dt.timedelta(rng.choice([0, 30, 364, rng.randrange(1500)]))
+        pieces = review_periods.period_pieces(start, end)
+        days = [day.isoformat() for day in (start + dt.timedelta(i) for i in range((end - start).days + 1))]
+        assert [sum(day.startswith(piece) for piece in pieces) for day in days] == [1] * len(days)
+        assert sum(len(piece) == 10 for piece in pieces) <= 62
+    assert review_periods.period_pieces(dt.date(2012, 1, 1), dt.date(2012, 12, 31)) == ["2012"]
+
+
+def test_rankings_from_stored_periods_equal_those_from_days(spark, data_root):
+    store = review_periods.PeriodCounts(spark, job_dir(spark, "periods"))
+    clean = reviews.clean_reviews_strict(read_raw(spark, f"{data_root}/odd", "reviews"))
+    products, customers = reviews.daily_product_reviews(clean), reviews.daily_customer_reviews(clean)
+    day = F.lit("2014-02-20").cast("date")
+    # One day's counts are wrong at first and replaced later.
+    store.replace_days("products", products.withColumn("reviews", F.when(F.col("review_date") == day, 99).otherwise(F.col("reviews"))))
+    store.replace_days("products", products.where(F.col("review_date") == day))
+    store.replace_days("customers", customers)
+    for start, end in queries.LONG_PERIODS:
+        for name in review_periods.RANKINGS:
+            expected = getattr(reviews, name)(products if name == "top_products" else customers, start, end, 10)
+            found = store.top(name, start, end, 10)
+            assert [tuple(row) for row in found.collect()] == [tuple(row) for row in expected.collect()], (start, name)
+
+
 # ---------------------------------------------------------------- conversations
 
 

@@ -22,13 +22,14 @@ from tidemark.plans import (
     ad_rollups,
     erasure,
     messages,
+    review_periods,
     reviews,
     serving,
     statements,
     support,
     user_documents,
 )
-from tidemark.session import job_dir
+from tidemark.session import job_dir, stored
 from tidemark.sources.csv_files import write_ordered_csv
 from tidemark.sources.raw import read_raw, table_path
 from tidemark.streaming import archive
@@ -36,6 +37,12 @@ from tidemark.streaming import archive
 
 #: Users who asked to be forgotten, in the erasure job.
 ERASED_USERS = (1, 2, 3)
+#: First and last days of the long review rankings.
+LONG_PERIODS = (
+    (dt.date(2010, 3, 15), dt.date(2015, 10, 20)),
+    (dt.date(2012, 1, 1), dt.date(2012, 12, 31)),
+    (dt.date(2014, 2, 10), dt.date(2014, 4, 5)),
+)
 
 
 def _ads(spark: SparkSession, data_dir: str, events: Column | None = None) -> ad_ingest.Ads:
@@ -511,3 +518,12 @@ def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def support_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support conversations rebuilt from reply links, and how soon support first answers."""
     return support.support_conversations(_raw(spark, data_dir, "tweets"))
+
+
+def rank_long_review_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store review counts per day, month and year; return the rankings of three periods read from them."""
+    store = review_periods.PeriodCounts(spark, job_dir(spark, "rank_long_review_periods"))
+    clean = stored(reviews.clean_reviews_strict(_raw(spark, data_dir, "reviews")), "clean-reviews")
+    store.replace_days("products", reviews.daily_product_reviews(clean))
+    store.replace_days("customers", reviews.daily_customer_reviews(clean))
+    return store.rank_periods(LONG_PERIODS, reviews.PERIOD_N)
