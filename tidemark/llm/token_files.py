@@ -27,7 +27,7 @@ from tidemark.llm.word_vocabulary import vocabulary_path
 FILE = "byte_bpe_50k.json"
 #: Id 0, which ends every document.
 END = id_bytes([0])
-CACHED = 400_000
+CACHED = 700_000
 #: The characters that Unicode calls white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Stretches that no token crosses: white space with what follows it, where a letter or digit before
@@ -49,7 +49,6 @@ class ByteEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        #: Ids of the stretches met so far; freed when a task ends.
         self.seen: dict[str, bytes] = {}
 
     def _fill(self, parts: set[str]) -> None:
@@ -99,7 +98,6 @@ def write_token_files(docs: DataFrame, path: str, folder: str | None = None) ->
                 ["doc_id", "part", "part_start", "n_tokens", "token_ids"],
             )
             before = int(ends[-1])
-        encoder.seen.clear()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     (

@@ -28,8 +28,8 @@ SAMPLE_PER_CLASS = 2500
 EPOCHS = 12
 BATCH = 50
 RATE = 0.5
-#: Words whose weight a task remembers.
-CACHED = 500_000
+#: Words whose weight a Python worker remembers.
+CACHED = 700_000
 _WORD = re.compile(r"\w+")
 
 
