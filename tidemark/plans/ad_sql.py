@@ -314,6 +314,18 @@ DAILY_ADVERTISER_SPEND_SQL = LOADED + "SELECT * FROM daily_spend"
 UPSERT_DAILY_ROLLUPS_SQL = DAILY_ADVERTISER_SPEND_SQL
 DAILY_REGION_SPEND_SQL = LOADED + "SELECT * FROM daily_region"
 DAILY_USER_CLICKS_SQL = LOADED + "SELECT * FROM daily_clicks"
+STREAM_AD_ROLLUPS_SQL = LOADED + """
+SELECT 'daily_advertiser_spend' AS "table", date, '' AS region, advertiser_name AS name, CAST(cost AS DECIMAL(38,2)) AS value
+FROM daily_spend
+UNION ALL SELECT 'daily_region_spend', date, region, advertiser_name, cost FROM daily_region
+UNION ALL SELECT 'daily_user_clicks', date, '', user_id, clicks FROM daily_clicks
+"""
+TRAILING_CAMPAIGN_REACH_SQL = LOADED + """
+, days AS (SELECT unnest(range(1, 31)) AS day)
+SELECT campaign_id, CAST(ts AS DATE) + CAST(day AS INTEGER) AS as_of, count(*) AS impressions,
+       count(DISTINCT user_id) AS users, count(DISTINCT user_id) FILTER (WHERE click_ts IS NOT NULL) AS clickers
+FROM events CROSS JOIN days WHERE campaign_id IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL
+"""
 
 CAMPAIGN_CTR_ON_DATE_SQL = LOADED + f"""
 , day AS (

@@ -53,6 +53,11 @@ ARCHIVE_MESSAGES_BY_MINUTE_SQL = DECODED + (
     "SELECT strftime(event_time, '%d_%m_%Y_%H_%M') AS minute, author_id, created_at, text "
     "FROM decoded WHERE status = 'ok'"
 )
+COMPACT_MESSAGE_ARCHIVE_SQL = DECODED + (
+    "SELECT CAST(event_time AS DATE) AS day, row_number() OVER (PARTITION BY CAST(event_time AS DATE) "
+    "ORDER BY event_time, author_id NULLS FIRST, created_at, text NULLS FIRST) AS place, "
+    "strftime(event_time, '%d_%m_%Y_%H_%M') AS minute, author_id, created_at, text FROM decoded WHERE status = 'ok'"
+)
 ARCHIVE_REJECTS_SQL = DECODED + (
     "SELECT topic_partition, topic_offset, status FROM decoded WHERE status <> 'ok'"
 )

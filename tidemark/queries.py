@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import (
     ad_ingest,
+    ad_reach,
     ad_reports,
     ad_rollups,
     erasure,
@@ -33,10 +34,14 @@ from tidemark.session import job_dir, stored
 from tidemark.sources.csv_files import write_ordered_csv
 from tidemark.sources.raw import read_raw, table_path
 from tidemark.streaming import archive
+from tidemark.streaming.ad_rollups import RollupStream
+from tidemark.streaming.merged_days import MergedDays
 
 
 #: Users who asked to be forgotten, in the erasure job.
 ERASED_USERS = (1, 2, 3)
+#: Records received before this time are archived and merged first.
+FIRST_MERGE = dt.datetime(2024, 1, 4, 12)
 #: First and last days of the long review rankings.
 LONG_PERIODS = (
     (dt.date(2010, 3, 15), dt.date(2015, 10, 20)),
@@ -199,6 +204,11 @@ def campaign_targeting_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad_reports.campaign_targeting_fit(_ads(spark, data_dir))
 
 
+def trailing_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different users that each campaign reached in the 30 days before every date."""
+    return ad_reach.trailing_campaign_reach(_ads(spark, data_dir).events)
+
+
 def ctr_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad_reports.ctr_by_device(_ads(spark, data_dir))
 
@@ -279,6 +289,17 @@ def upsert_daily_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad_rollups.upsert_daily_rollups(spark, raw, job_dir(spark, "upsert_daily_rollups"))
 
 
+def stream_ad_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load campaigns and users, stream the impressions; return the daily tables the stream keeps."""
+    root = job_dir(spark, "stream_ad_rollups")
+    tables = ad_ingest.AdStore(spark, f"{root}/tables")
+    tables.load_campaigns(_raw(spark, data_dir, "ad_campaigns"))
+    tables.load_users(_raw(spark, data_dir, "ad_users"))
+    stream = RollupStream(spark, tables, f"{root}/rollups")
+    stream.run(_streamed(data_dir, "ad_events"))
+    return stream.daily_values()
+
+
 def monthly_ad_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events in two deliveries, each followed by the statements of its months; return the statements."""
     root = job_dir(spark, "monthly_ad_statements")
@@ -499,22 +520,35 @@ def bucket_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.bucket_by_minute(_raw(spark, data_dir, "tweet_messages"))
 
 
-def _received_topic(data_dir: str) -> str:
-    return table_path(data_dir, "tweet_messages").replace("tweet_messages.parquet", "tweet_messages.parque[t]")
+def _streamed(data_dir: str, name: str) -> str:
+    """A raw table as a file pattern, which a stream can read where the table is a single file."""
+    return table_path(data_dir, name).replace(f"{name}.parquet", f"{name}.parque[t]")
 
 
 def archive_messages_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming consumer over the received records until caught up; return the archive."""
-    paths = archive.run_archive(spark, _received_topic(data_dir), job_dir(spark, "archive_messages_by_minute"))
+    paths = archive.run_archive(spark, _streamed(data_dir, "tweet_messages"), job_dir(spark, "archive_messages_by_minute"))
     return archive.read_archive(spark, paths)
 
 
 def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming consumer; return the records it could not archive, with position and status."""
-    paths = archive.run_archive(spark, _received_topic(data_dir), job_dir(spark, "archive_rejects"))
+    paths = archive.run_archive(spark, _streamed(data_dir, "tweet_messages"), job_dir(spark, "archive_rejects"))
     return archive.read_rejects(spark, paths).select("topic_partition", "topic_offset", "status")
 
 
+def compact_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the received records in two steps, merging the days after each; return the merged days."""
+    root = job_dir(spark, "compact_message_archive")
+    records = _raw(spark, data_dir, "tweet_messages")
+    early = F.col("record_ts") < F.lit(FIRST_MERGE).cast("timestamp_ntz")
+    for received in (records.where(early), records.where(~early)):
+        received.write.mode("append").parquet(f"{root}/topic")
+        days = MergedDays(spark, archive.run_archive(spark, f"{root}/topic", root))
+        days.merge()
+    return days.read()
+
+
 def support_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support conversations rebuilt from reply links, and how soon support first answers."""
     return support.support_conversations(_raw(spark, data_dir, "tweets"))

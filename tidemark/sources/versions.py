@@ -62,6 +62,14 @@ class VersionedTable:
         version = self._latest()
         if version is None:
             raise FileNotFoundError(f"no table at {self.path}")
+        return self._rows(version)
+
+    def snapshot(self) -> tuple[DataFrame | None, list[str]]:
+        """The rows and the batches of one and the same version, None and no batches where there is no table."""
+        version = self._latest()
+        return (None, []) if version is None else (self._rows(version), version["batches"])
+
+    def _rows(self, version: dict) -> DataFrame:
         schema = StructType.fromJson(version["schema"])
         if not version["folders"]:
             return self.spark.createDataFrame([], schema)
@@ -72,11 +80,14 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def write(self, rows: DataFrame, by: str | None = None, keep: str = "none", batch: str | None = None) -> None:
+    def write(
+        self, rows: DataFrame, by: str | None = None, keep: str = "none", batch: str | None = None, replace: Iterable = ()
+    ) -> None:
         """Add ``rows``, as they are distributed and sorted, and publish the new version.
 
         ``by`` is the partition column. Of the rows stored before, ``keep``
-        keeps "none", "all", or those of "other" partition values. ``batch``
+        keeps "none", "all", or those of "other" partition values; values in
+        ``replace`` are replaced even if ``rows`` has none of them. ``batch``
         names what is written; a batch that went in before is left out.
         """
         before = self._latest() or {"number": 0, "folders": [], "batches": []}
@@ -87,7 +98,7 @@ class VersionedTable:
         new = self._folders_of(name, by)
         kept: Iterable[str] = before["folders"] if keep != "none" else ()
         if keep == "other":
-            replaced = {folder.rpartition("/")[0] for folder in new}
+            replaced = {folder.rpartition("/")[0] for folder in new} | {f"{by}={value}" for value in replace}
             kept = [folder for folder in kept if folder.rpartition("/")[0] not in replaced]
         self._publish(
             {

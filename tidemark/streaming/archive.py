@@ -24,6 +24,7 @@ batch is split over several tasks rather than written by one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,10 +108,15 @@ def run_archive(spark: SparkSession, topic: str, root: str, max_files_per_trigge
     return paths
 
 
-def read_archive(spark: SparkSession, paths: ArchivePaths) -> DataFrame:
-    """The committed archive rows as (minute, author_id, created_at, text)."""
+def read_archive(spark: SparkSession, paths: ArchivePaths, files: Sequence[str] = ()) -> DataFrame:
+    """The committed archive rows as (minute, author_id, created_at, text).
+
+    With ``files``, given as ``minute=<label>/<file>``, only these are read.
+    """
     # Quoted empty values are empty texts, bare ones NULL; only a marker tells them apart when reading.
-    rows = spark.read.options(**READ_OPTIONS).option("emptyValue", EMPTY).schema(ARCHIVE_SCHEMA).csv(paths.archive)
+    reader = spark.read.options(**READ_OPTIONS).option("emptyValue", EMPTY).schema(ARCHIVE_SCHEMA)
+    chosen = [f"{paths.archive}/{file}" for file in files]
+    rows = reader.option("basePath", paths.archive).csv(chosen) if chosen else reader.csv(paths.archive)
     return rows.select("minute", *(F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)).alias(c) for c in ARCHIVE_COLUMNS))
 
 
