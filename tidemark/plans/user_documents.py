@@ -335,13 +335,19 @@ class DocumentStore:
         self.append(events)
 
     def append(self, events: DataFrame) -> None:
-        """Add profiled users' impressions; event ids that are stored already are skipped."""
-        chunks = self.chunks()
-        known = chunks.select(F.explode("events.event_id").alias("event_id"))
+        """Add profiled users' impressions; event ids that are stored already are skipped.
+
+        An event keeps its date, so only the stored files of the new
+        impressions' dates, a calendar's worth at most, are read.
+        """
         profiled = events.join(self.profiles().select("user_id"), "user_id", "left_semi")
-        fresh = stored(profiled.join(known, "event_id", "left_anti").select(*EVENT_FIELDS), "new-events")
-        dates = fresh.select(F.to_date("ts").alias("date")).distinct()
-        kept = chunks.join(dates, "date", "left_semi").select(F.inline("events"))
+        incoming = stored(profiled.select(*EVENT_FIELDS), "new-events")
+        dates = [row["date"] for row in incoming.select(F.to_date("ts").alias("date")).distinct().collect()]
+        chunks = self.chunks().where(F.col("date").isin(dates))
+        known = chunks.select(F.explode("events.event_id").alias("event_id"))
+        fresh = incoming.join(known, "event_id", "left_anti").select(*incoming.columns)
+        changed = fresh.select(F.to_date("ts").alias("date")).distinct()
+        kept = chunks.join(changed, "date", "left_semi").select(F.inline("events"))
         # The dates' old files are read until the new chunks are complete.
         merged = stored(event_chunks(kept.unionByName(fresh)), "event-chunks")
         replace_partitions(merged, f"{self.root}/event_chunks", "date", ["user_id", "chunk"])
