@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
+import time
 from decimal import Decimal as D
 
 import pytest
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from rows import sorted_rows
 from tidemark import queries
 from tidemark.plans import ad_ingest, ad_reports, ad_rollups, erasure, review_periods, reviews, serving, statements, support, user_documents
-from tidemark.session import job_dir
+from tidemark.session import RELEASE_CONF, job_dir, stored
 from tidemark.sources.keyed import replace_partitions, upsert_by_key
 from tidemark.sources.raw import RAW_SCHEMAS, read_raw
 from tidemark.sources.versions import VersionedTable
@@ -27,6 +29,25 @@ def _rows(df):
     return sorted_rows(df.columns, [tuple(r) for r in df.collect()])
 
 
+# ---------------------------------------------------------------- intermediate results
+
+
+def test_a_stored_result_keeps_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return set(re.findall(r"shuffle_\d+", disk.getAllFiles().mkString("\n")))
+
+    before, setting = shuffled(), spark.conf.get(RELEASE_CONF)
+    counts = stored(spark.range(1000).groupBy(F.col("id") % 7).count(), "counts")
+    until = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert counts.agg(F.sum("count")).first()[0] == 1000
+    assert spark.conf.get(RELEASE_CONF) == setting
+
+
 # ---------------------------------------------------------------- versions
 
 
