@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.plans import ad_ingest, user_documents
 from tidemark.session import job_dir
 from tidemark.sources.csv_files import read_numbered_lines
+from tidemark.sources.keyed import missing_keys
 from tidemark.sources.raw import RAW_SCHEMAS
 
 DAY = dt.datetime(2024, 2, 1)
@@ -48,6 +49,17 @@ def test_an_append_rewrites_only_its_dates(spark):
     assert [e.event_id for e in document.events] == ["c", "b", "a"]
 
 
+def test_chunks_are_cut_in_one_shuffle(spark):
+    chunks = user_documents.event_chunks(_events(spark, [("a", 1, DAY)]))
+    assert chunks._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_missing_keys_are_those_without_a_parent(spark):
+    rows = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "user_id bigint")
+    parents = spark.createDataFrame([(3, "a"), (3, "b"), (4, "c"), (None, "d")], "user_id bigint, name string")
+    assert sorted(r.user_id for r in missing_keys(rows, "user_id", parents).collect()) == [1, 2]
+
+
 def test_csv_lines_are_numbered_through_files_in_name_order(spark, tmp_path):
     header = "user,age,sex,place,likes,since\n"
     (tmp_path / "a.csv").write_text(header + '7,30,Male,"U\nK","",2024-01-02 03:04:05\n7,x,,"a ""b"" ", ,\n')

@@ -28,7 +28,8 @@ from tidemark.operators.ranking import top_n_per_key
 from tidemark.plans.ad_ingest import Ads
 from tidemark.plans.ad_reports import advertised_campaigns, interest_names
 from tidemark.session import stored
-from tidemark.sources.keyed import read_table, replace_partitions, table_exists, write_table
+from tidemark.sources.keyed import missing_keys, read_table, table_exists, write_table
+from tidemark.sources.versions import VersionedTable
 
 # Fields of one enriched impression, in document order.
 EVENT_FIELDS = [
@@ -79,21 +80,26 @@ def user_profiles(ads: Ads) -> DataFrame:
     )
 
 
-def enriched_events(ads: Ads) -> DataFrame:
+def campaign_dimension(ads: Ads) -> DataFrame:
+    """Campaigns that have an advertiser and fully coded targeting, with both spelled out."""
+    targeting = ads.targeting.where(F.col("interest_id").isNotNull() & F.col("location_id").isNotNull()).select(
+        "campaign_id", "min_age", "max_age", decode("interest", "interest_id").alias("interest")
+    )
+    return advertised_campaigns(ads).join(targeting, "campaign_id").drop("advertiser_id")
+
+
+def enriched_events(ads: Ads, campaigns: DataFrame | None = None) -> DataFrame:
     """Loaded impressions with campaign, advertiser, targeting, location and device spelled out.
 
     Impressions lacking a campaign, device or location, or whose campaign has
-    no advertiser or no fully coded targeting, are dropped. The campaign
-    dimension is assembled first (small) and joined to the impressions once.
+    no advertiser or no fully coded targeting, are dropped. ``campaigns`` is
+    the campaign dimension, where it has been assembled beforehand.
     """
-    targeting = ads.targeting.where(F.col("interest_id").isNotNull() & F.col("location_id").isNotNull()).select(
-        "campaign_id", "min_age", "max_age", decode("interest", "interest_id").alias("interest")
-    )
-    campaign_dim = advertised_campaigns(ads).join(targeting, "campaign_id").drop("advertiser_id")
+    campaigns = campaign_dimension(ads) if campaigns is None else campaigns
     events = ads.events.where(
         F.col("campaign_id").isNotNull() & F.col("device_id").isNotNull() & F.col("location_id").isNotNull()
     )
-    return events.join(campaign_dim, "campaign_id").select(
+    return events.join(campaigns, "campaign_id").select(
         "campaign_id",
         "campaign_name",
         "advertiser_name",
@@ -169,21 +175,16 @@ def build_documents(profiles: DataFrame, events: DataFrame) -> DataFrame:
 def event_chunks(events: DataFrame, size: int = CHUNK_EVENTS) -> DataFrame:
     """(user_id, date, chunk, events): a user's impressions of a day, newest first, ``size`` to an array.
 
-    Chunks count from 1 within the day. An impression's place is its place
-    within its hour after all later hours of the day, so a busy user's day is
-    sorted by several tasks.
+    Chunks count from 1 within the day. Impressions are shuffled once, to
+    ranges of date and user: numbering and gathering them needs no other
+    exchange, and the chunks lie as a table by date is written.
     """
-    hour = ["user_id", "date", "_hour"]
-    timed = events.withColumn("date", F.to_date("ts")).withColumn("_hour", F.hour("ts"))
-    later = Window.partitionBy("user_id", "date").orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
-    counts = timed.groupBy(*hour).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(*hour, F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_later"))
-    within = F.row_number().over(Window.partitionBy(*hour).orderBy(F.desc("ts"), "event_id"))
-    place = F.col("_later") + F.col("_within") - 1
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dated = events.select(*EVENT_FIELDS, F.to_date("ts").alias("date")).repartitionByRange(tasks, "date", "user_id")
+    place = F.row_number().over(Window.partitionBy("user_id", "date").orderBy(F.desc("ts"), "event_id")) - 1
     return (
-        timed.withColumn("_within", within)
-        .join(offsets, hour)
-        .groupBy("user_id", "date", (F.floor(place / size) + 1).cast("int").alias("chunk"))
+        dated.withColumn("chunk", (F.floor(place / size) + 1).cast("int"))
+        .groupBy("user_id", "date", "chunk")
         .agg(sort_events(F.collect_list(F.struct(*EVENT_FIELDS))).alias("events"))
     )
 
@@ -340,17 +341,22 @@ class DocumentStore:
         An event keeps its date, so only the stored files of the new
         impressions' dates, a calendar's worth at most, are read.
         """
-        profiled = events.join(self.profiles().select("user_id"), "user_id", "left_semi")
-        incoming = stored(profiled.select(*EVENT_FIELDS), "new-events")
-        dates = [row["date"] for row in incoming.select(F.to_date("ts").alias("date")).distinct().collect()]
-        chunks = self.chunks().where(F.col("date").isin(dates))
-        known = chunks.select(F.explode("events.event_id").alias("event_id"))
-        fresh = incoming.join(known, "event_id", "left_anti").select(*incoming.columns)
-        changed = fresh.select(F.to_date("ts").alias("date")).distinct()
-        kept = chunks.join(changed, "date", "left_semi").select(F.inline("events"))
-        # The dates' old files are read until the new chunks are complete.
-        merged = stored(event_chunks(kept.unionByName(fresh)), "event-chunks")
-        replace_partitions(merged, f"{self.root}/event_chunks", "date", ["user_id", "chunk"])
+        table = VersionedTable(self.spark, f"{self.root}/event_chunks")
+        unprofiled = missing_keys(events, "user_id", self.profiles())
+        events = events.where(F.col("user_id").isNotNull()).join(unprofiled, "user_id", "left_anti")
+        if not table.exists():
+            merged = events
+        else:
+            chunks = self.chunks().where(F.col("date").isin(_dates(events)))
+            known = chunks.select(F.explode("events.event_id").alias("event_id"))
+            fresh = stored(events.join(known, "event_id", "left_anti").select(*EVENT_FIELDS), "new-events")
+            kept = chunks.where(F.col("date").isin(_dates(fresh))).select(F.inline("events"))
+            merged = kept.unionByName(fresh)
+        table.write(event_chunks(merged), "date", keep="other")
+
+
+def _dates(events: DataFrame) -> list[dt.date]:
+    return [row["date"] for row in events.select(F.to_date("ts").alias("date")).distinct().collect()]
 
 
 def store_in_two_deliveries(spark: SparkSession, ads: Ads, root: str, cutoff: dt.datetime = APPEND_CUTOFF) -> DocumentStore:

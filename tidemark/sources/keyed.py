@@ -17,7 +17,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.session import stored
 from tidemark.sources.versions import VersionedTable
 
 
@@ -30,6 +32,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return VersionedTable(spark, path).read()
 
 
+def missing_keys(rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
+    """The values of ``key`` in ``rows`` that ``parents`` lacks, stored; null is none.
+
+    They are few as a rule, so Spark can broadcast them to tell the rows apart,
+    where a join with all parents shuffles whole rows.
+    """
+    keys = rows.where(F.col(key).isNotNull()).select(key).distinct()
+    return stored(keys.join(parents.select(key), key, "left_anti"), "missing-keys")
+
+
 def by_partition_value(df: DataFrame, column: str, spread: Sequence[str] = ()) -> DataFrame:
     """Distribute rows for a write partitioned by ``column``, over ``spark.sql.shuffle.partitions`` tasks.
 
