@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidemark.plans import ad_ingest, user_documents
-from tidemark.session import job_dir
+from tidemark.session import job_dir, stored
 from tidemark.sources.csv_files import read_numbered_lines
 from tidemark.sources.keyed import missing_keys
 from tidemark.sources.raw import RAW_SCHEMAS
+from tidemark.sources.versions import VersionedTable
 
 DAY = dt.datetime(2024, 2, 1)
 EVENTS = "event_id string, user_id bigint, ts timestamp_ntz"
@@ -60,6 +61,15 @@ def test_missing_keys_are_those_without_a_parent(spark):
     assert sorted(r.user_id for r in missing_keys(rows, "user_id", parents).collect()) == [1, 2]
 
 
+def test_stored_files_are_compressed_well(spark):
+    rows = spark.createDataFrame([(1, DAY.date())], "n int, day date")
+    tables = [VersionedTable(spark, job_dir(spark, "table")) for _ in range(2)]
+    tables[0].write(rows)
+    tables[1].write(rows, "day")
+    files = [file for found in (stored(rows, "rows"), *(table.read() for table in tables)) for file in found.inputFiles()]
+    assert len(files) >= 3 and all(".zstd." in file for file in files)
+
+
 def test_csv_lines_are_numbered_through_files_in_name_order(spark, tmp_path):
     header = "user,age,sex,place,likes,since\n"
     (tmp_path / "a.csv").write_text(header + '7,30,Male,"U\nK","",2024-01-02 03:04:05\n7,x,,"a ""b"" ", ,\n')

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.session import COMPRESSION
+
 VERSIONS = "_versions"
 #: The partition column that tells the writes apart.
 WRITE = "_write"
@@ -111,9 +113,10 @@ class VersionedTable:
 
     def _write_folders(self, rows: DataFrame, by: str | None, name: str) -> None:
         if by is None:
-            rows.write.parquet(f"{self.path}/{WRITE}={name}")
+            rows.write.parquet(f"{self.path}/{WRITE}={name}", compression=COMPRESSION)
         else:
-            rows.withColumn(WRITE, F.lit(name)).write.mode("append").partitionBy(by, WRITE).parquet(self.path)
+            parted = rows.withColumn(WRITE, F.lit(name)).write.mode("append").partitionBy(by, WRITE)
+            parted.parquet(self.path, compression=COMPRESSION)
 
     def _folders_of(self, name: str, by: str | None) -> list[str]:
         if by is None:
