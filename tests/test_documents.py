@@ -70,6 +70,23 @@ def test_stored_files_are_compressed_well(spark):
     assert len(files) >= 3 and all(".zstd." in file for file in files)
 
 
+def test_impressions_are_not_shuffled_by_campaign(spark):
+    def one(schema, *values):
+        return spark.createDataFrame([values], schema)
+
+    ads = ad_ingest.Ads(
+        one("campaign_id bigint, advertiser_id bigint, campaign_name string", 1, 2, "c"),
+        one("advertiser_id bigint, advertiser_name string", 2, "a"),
+        one("campaign_id bigint, min_age int, max_age int, interest_id int, location_id int", 1, 18, 30, 1, 1),
+        one("user_id bigint", 5),
+        one("user_id bigint, interest_id int", 5, 1),
+        one("event_id string, campaign_id bigint, user_id bigint, device_id int, location_id int, ts timestamp_ntz, click_ts timestamp_ntz", "e", 1, 5, 1, 1, DAY, None),
+    )
+    events = user_documents.events_to_store(ads)
+    assert "hashpartitioning" not in events._jdf.queryExecution().executedPlan().toString()
+    assert events.collect() == user_documents.enriched_events(ads).collect() != []
+
+
 def test_csv_lines_are_numbered_through_files_in_name_order(spark, tmp_path):
     header = "user,age,sex,place,likes,since\n"
     (tmp_path / "a.csv").write_text(header + '7,30,Male,"U\nK","",2024-01-02 03:04:05\n7,x,,"a ""b"" ", ,\n')

@@ -115,6 +115,15 @@ def enriched_events(ads: Ads, campaigns: DataFrame | None = None) -> DataFrame:
     )
 
 
+def events_to_store(ads: Ads) -> DataFrame:
+    """The enriched impressions, their campaign dimension stored first.
+
+    Spark then knows how small it is and can broadcast it, where it would
+    shuffle all impressions by campaign for a dimension of unknown size.
+    """
+    return enriched_events(ads, stored(campaign_dimension(ads), "campaign-dimension"))
+
+
 def profiled_events(ads: Ads, profiles: DataFrame | None = None) -> DataFrame:
     """Enriched impressions of users that have a profile: the rows inside the documents."""
     profiles = profiles if profiles is not None else user_profiles(ads)
@@ -366,7 +375,7 @@ def store_in_two_deliveries(spark: SparkSession, ads: Ads, root: str, cutoff: dt
     again adds nothing.
     """
     store = DocumentStore(spark, root)
-    events = enriched_events(ads)
+    events = events_to_store(ads)
     store.migrate(user_profiles(ads), events.where(F.col("ts") < F.lit(cutoff).cast("timestamp_ntz")))
     store.append(events)
     return store

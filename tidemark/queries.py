@@ -330,7 +330,7 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ad_ingest.AdStore(spark, f"{root}/tables")
     ads = _stored_ads(spark, data_dir, root)
     documents = user_documents.DocumentStore(spark, f"{root}/documents")
-    documents.migrate(user_documents.user_profiles(ads), user_documents.enriched_events(ads))
+    documents.migrate(user_documents.user_profiles(ads), user_documents.events_to_store(ads))
     rollups = ad_rollups.RollupStore(spark, f"{root}/rollups")
     rollups.build(ads)
     return erasure.erase_users(tables, documents, rollups, ERASED_USERS)
@@ -350,7 +350,7 @@ def migrate_user_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_dir(spark, "migrate_user_documents")
     ads = _stored_ads(spark, data_dir, root)
     store = user_documents.DocumentStore(spark, f"{root}/documents")
-    store.migrate(user_documents.user_profiles(ads), user_documents.enriched_events(ads))
+    store.migrate(user_documents.user_profiles(ads), user_documents.events_to_store(ads))
     return user_documents.documents_as_json(store.read())
 
 
