@@ -87,6 +87,20 @@ def test_impressions_are_not_shuffled_by_campaign(spark):
     assert events.collect() == user_documents.enriched_events(ads).collect() != []
 
 
+def test_orphans_found_beforehand_settle_the_same_lines(spark):
+    def line(event, user, number, time=DAY):
+        return (event, "c", user, "Mobile", "UK", time, None, None, None, None, None, number)
+
+    rows = [line("a", 9, 1), line("a", 1, 2), line("a", 1, 3), line("b", None, 4), line("c", 9, 5, None), line("d", 1, 6)]
+    lines = spark.createDataFrame(rows, RAW_SCHEMAS["ad_events"])
+    names = spark.createDataFrame([("c", 1)], "campaign_name string, campaign_id bigint")
+    users = spark.createDataFrame([(1,), (2,)], "user_id bigint")
+    found = ad_ingest.classify_events(lines, names, users, missing_keys(lines, "user_id", users))
+    fates = {r.line_no: r.reason for r in found.collect()}
+    assert fates == {1: "orphan_user", 2: None, 3: "duplicate_key", 4: None, 5: "no_time", 6: None}
+    assert fates == {r.line_no: r.reason for r in ad_ingest.classify_events(lines, names, users).collect()}
+
+
 def test_csv_lines_are_numbered_through_files_in_name_order(spark, tmp_path):
     header = "user,age,sex,place,likes,since\n"
     (tmp_path / "a.csv").write_text(header + '7,30,Male,"U\nK","",2024-01-02 03:04:05\n7,x,,"a ""b"" ", ,\n')

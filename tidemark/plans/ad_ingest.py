@@ -35,7 +35,7 @@ from tidemark.operators.lines import distinct_lines, first_per_key, rejects
 from tidemark.operators.ranking import number_rows
 from tidemark.session import stored
 from tidemark.sources.csv_files import read_numbered_lines
-from tidemark.sources.keyed import by_partition_value, insert_if_absent, read_table, table_exists, upsert_by_key, write_table
+from tidemark.sources.keyed import by_partition_value, insert_if_absent, missing_keys, read_table, table_exists, upsert_by_key, write_table
 from tidemark.sources.raw import read_raw
 from tidemark.sources.versions import VersionedTable
 
@@ -286,7 +286,9 @@ def dedupe_first(raw_events: DataFrame, raw_users: DataFrame) -> DataFrame:
     return valid.groupBy("event_id").agg(F.min("line_no").alias("line_no"))
 
 
-def classify_events(raw_events: DataFrame, names: DataFrame, user_ids: DataFrame) -> DataFrame:
+def classify_events(
+    raw_events: DataFrame, names: DataFrame, user_ids: DataFrame, orphan_ids: DataFrame | None = None
+) -> DataFrame:
     """Every distinct impression line, coded, with ``reason`` telling its fate.
 
     ``reason`` is NULL for the line that wins its event_id: the first line,
@@ -299,9 +301,15 @@ def classify_events(raw_events: DataFrame, names: DataFrame, user_ids: DataFrame
     finds winners, later lines and copies together: a copy is a row whose
     line_no equals the previous row's. So the raw lines are shuffled once,
     and a store can write accepted rows and rejects from one materialised
-    result instead of computing the pipeline twice.
+    result instead of computing the pipeline twice. ``orphan_ids`` are the
+    user ids without a loaded user, where they have been found beforehand.
     """
-    checked = _with_user_check(_encode_events(raw_events, names), user_ids)
+    encoded = _encode_events(raw_events, names)
+    if orphan_ids is None:
+        checked = _with_user_check(encoded, user_ids)
+    else:
+        marked = encoded.join(orphan_ids.select("user_id", F.lit(True).alias("_orphan")), "user_id", "left")
+        checked = marked.withColumn("_orphan", F.coalesce("_orphan", F.lit(False)))
     invalid = F.when(F.col("ts").isNull(), F.lit("no_time")).when(F.col("_orphan"), F.lit("orphan_user"))
     checked = checked.withColumn("_invalid", invalid).withColumn("_valid", F.col("_invalid").isNull())
     w = Window.partitionBy("event_id", "_valid").orderBy("line_no")
@@ -563,7 +571,8 @@ class AdStore:
         """Store the winning lines of event ids that are not stored yet."""
         if self._known("users") is None:
             raise RuntimeError("load users before events")
-        lines = classify_events(raw_events, self.read("campaign_names"), self.read("users"))
+        users = self.read("users")
+        lines = classify_events(raw_events, self.read("campaign_names"), users, missing_keys(raw_events, "user_id", users))
         self._take_in("events", "event_id", lines, "ad_events", delivery)
 
     def load_all(self, raw: RawAds, delivery: int = 1) -> None:
